@@ -93,7 +93,7 @@ def parsed_feed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_rate_changes_from(lines: DataFrame) -> DataFrame:
+def clean_rate_changes_from(lines: DataFrame, keep_line_id: bool = False) -> DataFrame:
     """One clean change per series and effective date.
 
     Lines whose date or rate does not parse are not changes (metadata, blank,
@@ -116,6 +116,7 @@ def clean_rate_changes_from(lines: DataFrame) -> DataFrame:
         "effective_date",
         F.col("rate").cast("double"),
         F.col("line_no").cast("int"),
+        *([F.col("line_id").cast("long")] if keep_line_id else []),
     )
 
 
@@ -375,7 +376,8 @@ def saving_ratio_quarterly_from(accounts_quarterly: DataFrame) -> DataFrame:
     ns, inc = parse_amount("net_saving_text"), parse_amount("disposable_income_text")
     ratio = F.when(ns.isNotNull() & inc.isNotNull() & (inc != 0), F.lit(100.0) * ns / inc)
     return kept.select(
-        "economy_id", "region_code", "quarter_start", ratio.alias("raw_rate"), F.lit("quarterly").alias("frequency"), "published_at"
+        "economy_id", "region_code", "quarter_start", ratio.alias("raw_rate"), F.lit("quarterly").alias("frequency"),
+        "published_at", "row_id",
     )
 
 
@@ -389,18 +391,23 @@ def saving_ratio_annual_from(accounts_annual: DataFrame) -> DataFrame:
         parse_amount("saving_ratio_text").alias("raw_rate"),
         F.lit("annual").alias("frequency"),
         "published_at",
+        "row_id",
     )
 
 
-def quarterly_saving_ratio_from(inputs: Inputs) -> DataFrame:
-    """Saving ratio per region and quarter from each economy's preferred release."""
-    pref = inputs.economies.select("economy_id", "preferred_release")
+def preferred_vintages_from(accounts_quarterly: DataFrame, accounts_annual: DataFrame, economies: DataFrame) -> DataFrame:
+    """Latest vintage per region and quarter from each economy's preferred release, unrounded."""
+    pref = economies.select("economy_id", "preferred_release")
     quarterly_eco = pref.where(F.col("preferred_release") == "quarterly").select("economy_id")
     annual_eco = pref.where(F.col("preferred_release") != "quarterly").select("economy_id")
-    q = saving_ratio_quarterly_from(inputs.accounts_quarterly.join(quarterly_eco, "economy_id", "left_semi"))
-    a = saving_ratio_annual_from(inputs.accounts_annual.join(annual_eco, "economy_id", "left_semi"))
-    both = q.unionByName(a)
-    return both.select(
+    q = saving_ratio_quarterly_from(accounts_quarterly.join(quarterly_eco, "economy_id", "left_semi"))
+    a = saving_ratio_annual_from(accounts_annual.join(annual_eco, "economy_id", "left_semi"))
+    return q.unionByName(a)
+
+
+def format_saving_ratio(vintages: DataFrame) -> DataFrame:
+    """The published columns of the saving ratio: label, rounding to two places."""
+    return vintages.select(
         F.col("economy_id").cast("long"),
         "region_code",
         "quarter_start",
@@ -411,6 +418,13 @@ def quarterly_saving_ratio_from(inputs: Inputs) -> DataFrame:
     )
 
 
+def quarterly_saving_ratio_from(inputs: Inputs) -> DataFrame:
+    """Saving ratio per region and quarter from each economy's preferred release."""
+    return format_saving_ratio(
+        preferred_vintages_from(inputs.accounts_quarterly, inputs.accounts_annual, inputs.economies)
+    )
+
+
 def quarterly_saving_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Household saving ratio per region and quarter from the latest release vintage."""
     return quarterly_saving_ratio_from(Inputs.load(spark, tables_dir))
@@ -425,8 +439,12 @@ def joined_panel_from(inputs: Inputs) -> DataFrame:
     The policy side has one row per economy and quarter (a few thousand rows
     whatever the data volume), so this inner join is planned as a broadcast.
     """
-    saving = quarterly_saving_ratio_from(inputs)
-    policy = quarterly_policy_rate_from(inputs).select("economy_id", "quarter_start", "cash_rate")
+    return join_saving_policy(quarterly_saving_ratio_from(inputs), quarterly_policy_rate_from(inputs))
+
+
+def join_saving_policy(saving: DataFrame, policy_quarters: DataFrame) -> DataFrame:
+    """Inner join of formatted saving ratios and quarterly policy rates on economy and quarter."""
+    policy = policy_quarters.select("economy_id", "quarter_start", "cash_rate")
     return saving.join(policy, ["economy_id", "quarter_start"], "inner").select(
         "economy_id",
         "region_code",

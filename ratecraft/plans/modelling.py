@@ -145,6 +145,20 @@ class SpecFits:
             panel = panel_from(Inputs.load(spark, tables_dir))
         return cls(panel, regimes, specs)
 
+    def materialize(self, spark: SparkSession, folder: str) -> SpecFits:
+        """Write the per-key summary and scored rows once and read them back.
+
+        Every result table of a job derives from these two, so writing them
+        cuts the lineage: later writes never refit, and a lost executor only
+        recomputes from the written files.
+        """
+        from ratecraft.sources.sinks import write_and_reload
+
+        self.summary = write_and_reload(spark, self.summary, f"{folder}/_fit_summary")
+        rows = write_and_reload(spark, self.fit.rows, f"{folder}/_fit_rows")
+        self.fit = LinearFit(summary=self.fit.summary, rows=rows, keys=self.fit.keys)
+        return self
+
     def coefficients(self) -> DataFrame:
         return coefficient_rows(self.summary, KEYS, "terms")
 
