@@ -1,3 +1,24 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, for tests."""
+"""Reference SQL of the queries it can state, by query name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from ratecraft.plans import cleaning_sql as S
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_rate_changes": S.CLEAN_RATE_CHANGES_SQL,
+    "quarterly_policy_rate": S.QUARTERLY_POLICY_RATE_SQL,
+    "monthly_policy_rate": S.MONTHLY_POLICY_RATE_SQL,
+    "daily_policy_rate": S.DAILY_POLICY_RATE_SQL,
+    "quarterly_saving_ratio": S.QUARTERLY_SAVING_RATIO_SQL,
+    "build_quarterly_panel": S.BUILD_QUARTERLY_PANEL_SQL,
+    "panel_quarantine": S.PANEL_QUARANTINE_SQL,
+    "validation_summary": S.VALIDATION_SUMMARY_SQL,
+    "rate_as_of": S.RATE_AS_OF_SQL,
+    "policy_change_calendar": S.POLICY_CHANGE_CALENDAR_SQL,
+    "feed_file_profile": S.FEED_FILE_PROFILE_SQL,
+    "panel_describe": S.PANEL_DESCRIBE_SQL,
+    "panel_gaps": S.PANEL_GAPS_SQL,
+    "panel_head_tail": S.PANEL_HEAD_TAIL_SQL,
+    "regime_periods": S.REGIME_PERIODS_SQL,
+    "panel_without_regime": S.PANEL_WITHOUT_REGIME_SQL,
+    "regime_period_means": S.REGIME_PERIOD_MEANS_SQL,
+    "regional_dispersion": S.REGIONAL_DISPERSION_SQL,
+}
