@@ -313,7 +313,11 @@ def fit_linear(
     need_hac: bool = True,
     need_hc3: bool = True,
 ) -> LinearFit:
-    """Fit y on x0..x{K-1} with an intercept for every key; robust errors per key's cov_type."""
+    """Fit y on x0..x{K-1} with an intercept for every key; robust errors per key's cov_type.
+
+    Key columns must not reuse the engine's column names (y, x0.., k,
+    cov_type, hac_lags, n, status and the underscore-prefixed helpers).
+    """
     keys = list(keys)
     xs = [f"x{i}" for i in range(K)]
     data = data.repartition(*keys)
