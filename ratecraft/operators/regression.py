@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.functions.stats import Z_975, chi2_sf, f_sf, normal_two_sided_p
+from ratecraft.session import materialize
 
 LB_MAX_LAG = 8
 RANK_RCOND = 1e-12
@@ -321,7 +322,8 @@ def fit_linear(
     keys = list(keys)
     xs = [f"x{i}" for i in range(K)]
     data = data.repartition(*keys)
-    solved = fit_moments(data, keys, K)
+    # One row per key, read by the residual pass and by the finaliser.
+    solved = materialize(fit_moments(data, keys, K))
     ok_solved = solved.where(F.col("status") == "ok").select(
         *keys, F.col("mx").alias("_mx"), F.col("beta").alias("_beta"), F.col("binv").alias("_binv"),
         F.col("my").alias("_my"), F.col("n").alias("_n"),
@@ -432,7 +434,7 @@ def _with_inference(final: DataFrame, K: int) -> DataFrame:
     p = (F.col("k") + 1).cast("double")
     est = F.when(ok, F.concat(F.array(F.col("intercept")), F.slice("beta", 1, K)))
     ll = -(n / 2.0) * (F.log(F.lit(2 * np.pi)) + F.log(F.col("ssr") / n) + 1.0)
-    r2 = 1.0 - F.col("ssr") / F.col("tss")
+    r2 = 1.0 - F.try_divide(F.col("ssr"), F.col("tss"))  # NULL for a constant response
     return final.select(
         "*",
         est.alias("est"),

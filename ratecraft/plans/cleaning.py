@@ -482,6 +482,17 @@ def panel_from(inputs: Inputs) -> DataFrame:
     return joined_panel_from(inputs).where(is_valid()).select(*PANEL_COLUMNS)
 
 
+def clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean panel computed once and checkpointed, for queries that read it several times.
+
+    The panel has one row per region and quarter, far smaller than the feeds
+    and releases it comes from, so it is the natural point to cut lineage.
+    """
+    from ratecraft.session import materialize
+
+    return materialize(panel_from(Inputs.load(spark, tables_dir)))
+
+
 def quarantine_of(joined: DataFrame) -> DataFrame:
     """One row per region, quarter and broken rule, values copied from the join."""
     flags = rule_flags()

@@ -173,11 +173,13 @@ def exploration_job(spark: SparkSession, tables_dir: str, output_dir: str | None
 def economy_effect_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Across the regions of each economy, the distribution of the headline effect on saving."""
     regimes, specs = load_regimes(spark, tables_dir), load_specs(spark, tables_dir)
-    from ratecraft.plans.cleaning import panel_from
+    from ratecraft.plans.cleaning import clean_panel
+    from ratecraft.session import materialize
 
-    panel = panel_from(Inputs.load(spark, tables_dir))
+    panel = clean_panel(spark, tables_dir)
     fits = SpecFits(panel, regimes, {k: v for k, v in specs.items() if k in MAIN_SPECS})
-    per_region = _main_summary(fits).join(panel.select("region_code", "economy_id").distinct(), "region_code")
+    regions = panel.select("region_code", "economy_id").distinct()
+    per_region = materialize(_main_summary(fits).join(regions, "region_code"))
     ok = F.col("status") == "ok"
     agg = per_region.groupBy("economy_id").agg(
         F.count("*").alias("regions"),

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.features import series_window
 from ratecraft.operators.regression import LinearFit, coefficient_rows, fit_linear
-from ratecraft.plans.cleaning import Inputs, panel_from
+from ratecraft.plans.cleaning import Inputs, clean_panel, panel_from
 from ratecraft.plans.dimensions import ModelSpec, Regime, load_regimes, load_specs
+from ratecraft.session import materialize
 
 KEYS = ["region_code", "spec_id"]
 
@@ -130,8 +131,10 @@ class SpecFits:
             need_hc3=any(s.errors == "hc3" for s in specs.values()),
         )
         spine = _spine(self.frame, specs)
-        self.summary = spine.join(self.fit.summary, KEYS, "left").withColumn(
-            "terms", F.element_at(spec_terms_map(specs), F.col("spec_id"))
+        self.summary = materialize(
+            spine.join(self.fit.summary, KEYS, "left").withColumn(
+                "terms", F.element_at(spec_terms_map(specs), F.col("spec_id"))
+            )
         )
 
     @classmethod
@@ -142,7 +145,7 @@ class SpecFits:
             wanted = set(spec_ids)
             specs = {k: v for k, v in specs.items() if k in wanted}
         if panel is None:
-            panel = panel_from(Inputs.load(spark, tables_dir))
+            panel = clean_panel(spark, tables_dir)
         return cls(panel, regimes, specs)
 
     def materialize(self, spark: SparkSession, folder: str) -> SpecFits:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratecraft.functions.periods import period_step
 from ratecraft.operators import describe as D
 from ratecraft.operators.features import head_tail, series_window
-from ratecraft.plans.cleaning import PANEL_COLUMNS, Inputs, panel_from
+from ratecraft.plans.cleaning import PANEL_COLUMNS, Inputs, clean_panel, panel_from
 from ratecraft.plans.dimensions import Regime, load_regimes
 
 VARIABLES = ("cash_rate", "saving_rate")
@@ -22,7 +22,7 @@ NARROW_SHOCK = 1  # the pandemic window of the headline model
 
 
 def load_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panel_from(Inputs.load(spark, tables_dir))
+    return clean_panel(spark, tables_dir)
 
 
 def _regime(spark: SparkSession, tables_dir: str, regime_id: int) -> Regime:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,3 +41,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, below the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/ratecraft-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several consumers (the clean panel,
+    per-key fit summaries): they read the checkpoint instead of recomputing
+    the stages before it, and a lost executor never replays those stages.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
