@@ -238,10 +238,12 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
 
-def fit_moments(data: DataFrame, keys: Sequence[str], K: int) -> DataFrame:
-    """Pass 1 and the solve: one row per key with coefficients and inverse moments.
+def key_moments(data: DataFrame, keys: Sequence[str], K: int) -> DataFrame:
+    """Pass 1: one row per key with n, k, cov_type, hac_lags, my, vy and the moment arrays mx, cxx, cxy.
 
     ``data`` holds keys, ``y``, ``x0..x{K-1}``, ``k``, ``cov_type``, ``hac_lags``.
+    The leading k x k block of the moments is the moment matrix of the model
+    with the first k regressors, so nested models on one sample share a pass.
     """
     xs = [f"x{i}" for i in range(K)]
     aggs = [F.count("*").alias("n"), F.avg("y").alias("my"), F.var_pop("y").alias("vy")]
@@ -257,6 +259,11 @@ def fit_moments(data: DataFrame, keys: Sequence[str], K: int) -> DataFrame:
         F.array(*full).alias("cxx"),
         F.array(*[F.col(f"_cy{i}") for i in range(K)]).alias("cxy"),
     )
+    return mom
+
+
+def solve_key_moments(mom: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The solve: coefficients and inverse moments from each key's moment row."""
     arr = T.ArrayType(T.DoubleType())
     schema = T.StructType(
         _key_fields(mom, keys)
@@ -284,6 +291,11 @@ def fit_moments(data: DataFrame, keys: Sequence[str], K: int) -> DataFrame:
     return mom.mapInPandas(solve, schema)
 
 
+def fit_moments(data: DataFrame, keys: Sequence[str], K: int) -> DataFrame:
+    """Pass 1 and the solve: one row per key with coefficients and inverse moments."""
+    return solve_key_moments(key_moments(data, keys, K), keys)
+
+
 def moment_inference(solved: DataFrame, K: int) -> DataFrame:
     """Classical (non-robust) errors and fit from the moments alone, no residual pass.
 
