@@ -40,6 +40,7 @@ from ratecraft.operators.resample import (
     period_overlaps,
     value_as_of,
 )
+from ratecraft.plans.dimensions import MAX_CONFIG_ROWS
 from ratecraft.sources.tables import FEED_TEXT_COLUMNS, read_table, require_tables
 
 # Validation rules of the clean panel, with inclusive bounds.
@@ -125,6 +126,22 @@ def clean_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_rate_changes_from(read_table(spark, tables_dir, "rate_log"))
 
 
+def policy_lines(rate_log: DataFrame, economies: DataFrame) -> DataFrame:
+    """Only the feed lines of the economies' policy series, chosen before any parsing.
+
+    Changes are cleaned per series, so dropping the other series first changes
+    nothing in the policy series and spares parsing and de-duplicating the
+    lender feeds. The policy series ids (one per economy) are read on the
+    driver behind a row bound and become an IN filter that reaches the
+    Parquet scan; past the bound a semi-join on the series id does the same.
+    """
+    ids = economies.select("policy_series_id").distinct().limit(MAX_CONFIG_ROWS + 1).collect()
+    if len(ids) <= MAX_CONFIG_ROWS:
+        return rate_log.where(F.col("series_id").isin([int(r[0]) for r in ids]))
+    keys = economies.select(F.col("policy_series_id").alias("series_id")).distinct()
+    return rate_log.join(keys, "series_id", "left_semi")
+
+
 def policy_changes_from(changes: DataFrame, economies: DataFrame) -> DataFrame:
     """Changes of each economy's policy series, with its calendar bounds."""
     eco = economies.select(
@@ -169,7 +186,7 @@ def policy_period_rate_from(changes: DataFrame, economies: DataFrame, period: st
 
 
 def quarterly_policy_rate_from(inputs: Inputs) -> DataFrame:
-    changes = clean_rate_changes_from(inputs.rate_log)
+    changes = clean_rate_changes_from(policy_lines(inputs.rate_log, inputs.economies))
     q = policy_period_rate_from(changes, inputs.economies, "quarter", "quarter_start")
     return q.select(
         "economy_id",
@@ -188,7 +205,7 @@ def quarterly_policy_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_policy_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-weighted mean policy rate per economy and calendar month."""
     inputs = Inputs.load(spark, tables_dir)
-    changes = clean_rate_changes_from(inputs.rate_log)
+    changes = clean_rate_changes_from(policy_lines(inputs.rate_log, inputs.economies))
     return policy_period_rate_from(changes, inputs.economies, "month", "month_start")
 
 
@@ -253,7 +270,8 @@ def daily_policy_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The policy rate in force on every day of each economy's calendar; NULL before the first change."""
     inputs = Inputs.load(spark, tables_dir)
     pol = change_intervals(
-        policy_changes_from(clean_rate_changes_from(inputs.rate_log), inputs.economies), ["economy_id"]
+        policy_changes_from(clean_rate_changes_from(policy_lines(inputs.rate_log, inputs.economies)), inputs.economies),
+        ["economy_id"],
     )
     a, b = clip_interval(F.col("effective_date"), F.col("valid_to"), F.col("calendar_start"), F.col("calendar_end"))
     covered = pol.select("economy_id", "effective_date", "rate", a.alias("a"), b.alias("b"))
@@ -289,7 +307,7 @@ def rate_as_of(spark: SparkSession, tables_dir: str, at: str = "2019-12-31") ->
 def policy_change_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per economy and quarter, how often and how far the policy rate moved."""
     inputs = Inputs.load(spark, tables_dir)
-    pol = policy_changes_from(clean_rate_changes_from(inputs.rate_log), inputs.economies)
+    pol = policy_changes_from(clean_rate_changes_from(policy_lines(inputs.rate_log, inputs.economies)), inputs.economies)
     from ratecraft.operators.features import series_window
 
     prev = F.lag("rate").over(series_window(["economy_id"], "effective_date"))
