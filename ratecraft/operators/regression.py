@@ -250,8 +250,11 @@ def key_moments(data: DataFrame, keys: Sequence[str], K: int) -> DataFrame:
     aggs += [F.avg(x).alias(f"_m{i}") for i, x in enumerate(xs)]
     aggs += [F.covar_pop(xs[i], xs[j]).alias(f"_c{i}_{j}") for i in range(K) for j in range(i, K)]
     aggs += [F.covar_pop(x, "y").alias(f"_cy{i}") for i, x in enumerate(xs)]
-    aggs += [F.first("k").alias("k"), F.first("cov_type").alias("cov_type"), F.first("hac_lags").alias("hac_lags")]
-    mom = data.groupBy(*keys).agg(*aggs)
+    # k, cov_type and hac_lags are constant per key, so grouping by them keeps
+    # one row per key; as grouping columns (not first() buffers, which cannot
+    # hold a string in place) they let Spark plan a hash aggregate with a
+    # map-side partial step instead of sorting every row.
+    mom = data.groupBy(*keys, "k", "cov_type", "hac_lags").agg(*aggs)
     full = [F.col(f"_c{min(i, j)}_{max(i, j)}") for i in range(K) for j in range(K)]
     mom = mom.select(
         *keys, "n", "k", "cov_type", "hac_lags", "my", "vy",
