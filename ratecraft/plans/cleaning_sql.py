@@ -259,6 +259,14 @@ SELECT region_code, CAST(unnest(generate_series(CAST(gap_start + INTERVAL 3 MONT
 FROM steps WHERE gap_start IS NOT NULL AND gap_start + INTERVAL 3 MONTH < date
 """
 
+PANEL_CALENDAR_LAGS_SQL = f"""
+WITH {PANEL_CTE},
+lags AS (SELECT CAST(range AS INTEGER) AS lag FROM range(0, 9))
+SELECT p.region_code, p.date, l.lag, b.cash_rate AS cash_rate_lag, b.saving_rate AS saving_rate_lag
+FROM panel p CROSS JOIN lags l
+LEFT JOIN panel b ON b.region_code = p.region_code AND b.date = p.date - l.lag * INTERVAL 3 MONTH
+"""
+
 PANEL_HEAD_TAIL_SQL = f"""
 WITH {PANEL_CTE},
 ranked AS (

@@ -7,7 +7,7 @@ cross-region statistics (per economy and quarter) use partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.periods import period_step
@@ -218,6 +218,44 @@ def panel_lags(spark: SparkSession, tables_dir: str, max_lag: int = 8) -> DataFr
     return lagged.select("region_code", "date", F.inline(items)).withColumn("lag", F.col("lag").cast("int"))
 
 
+def calendar_lags_of(panel: DataFrame, max_lag: int = 8) -> DataFrame:
+    """Lags 0..max_lag of both variables counted in calendar quarters.
+
+    Where the quarter k steps back is missing from a region's panel the lag
+    is NULL, instead of reaching further back as a row-counted lag does. Each
+    lag is a range frame of exactly one quarter on a quarter index; all frames
+    share one window spec, so the plan has one shuffle and one sort.
+    """
+    qidx = F.year("date") * 4 + F.quarter("date") - 1
+    base = panel.select("region_code", "date", *VARIABLES, qidx.cast("long").alias("_q"))
+    w = Window.partitionBy("region_code").orderBy("_q")
+
+    def back(c: str, k: int):
+        return F.col(c) if k == 0 else F.first(c).over(w.rangeBetween(-k, -k))
+
+    lagged = base.select(
+        "region_code",
+        "date",
+        *[back(c, k).alias(f"_{c}{k}") for k in range(max_lag + 1) for c in VARIABLES],
+    )
+    items = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("lag"),
+                F.col(f"_cash_rate{k}").alias("cash_rate_lag"),
+                F.col(f"_saving_rate{k}").alias("saving_rate_lag"),
+            )
+            for k in range(max_lag + 1)
+        ]
+    )
+    return lagged.select("region_code", "date", F.inline(items)).withColumn("lag", F.col("lag").cast("int"))
+
+
+def panel_calendar_lags(spark: SparkSession, tables_dir: str, max_lag: int = 8) -> DataFrame:
+    """Lags 0 to 8 of both variables for every panel row, counted in calendar quarters."""
+    return calendar_lags_of(load_panel(spark, tables_dir), max_lag)
+
+
 def regional_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-region spread of the saving rate per economy and quarter.
 

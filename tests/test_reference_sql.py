@@ -23,6 +23,7 @@ QUERIES = {
     "panel_describe": (panel.panel_describe, cleaning_sql.PANEL_DESCRIBE_SQL),
     "panel_gaps": (panel.panel_gaps, cleaning_sql.PANEL_GAPS_SQL),
     "panel_head_tail": (panel.panel_head_tail, cleaning_sql.PANEL_HEAD_TAIL_SQL),
+    "panel_calendar_lags": (panel.panel_calendar_lags, cleaning_sql.PANEL_CALENDAR_LAGS_SQL),
     "regime_periods": (panel.regime_periods, cleaning_sql.REGIME_PERIODS_SQL),
     "panel_without_regime": (panel.panel_without_regime, cleaning_sql.PANEL_WITHOUT_REGIME_SQL),
     "regime_period_means": (panel.regime_period_means, cleaning_sql.REGIME_PERIOD_MEANS_SQL),
