@@ -43,6 +43,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/ratecraft-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that `run_folder` named in this run, with what was written to it."""
+    if "/ratecraft-runs/" not in folder:
+        raise ValueError(f"not a folder of a run: {folder}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into the shared checkpoint folder and cut its lineage.
 
