@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.llm import text
@@ -35,6 +35,7 @@ FREQUENT_IN_TASK = 8
 #: Most frequent shingles whose rank is known to all tasks. It bounds the broadcast and only affects the order.
 FREQUENT_KNOWN = 1 << 20
 _BUFFER = 1 << 21
+_SMALL = 64
 _FILTER_BITS = 26
 _TOKEN_BITS = 47
 _TOKEN = np.uint64((1 << _TOKEN_BITS) - 1)
@@ -136,7 +137,7 @@ def _light_size(sizes: list[tuple[int, int]], list_length: float) -> int:
     subsets = np.cumsum(many * (prefix + 1) * prefix / 2)
     scans = many * prefix * list_length
     cost = [subsets[k] + scans[n * 100 >= PERCENT * n[k]].sum() for k in range(len(n))]
-    return int(n[int(np.argmin(cost))])
+    return min(int(n[int(np.argmin(cost))]), _SMALL)
 
 
 def _membership_filter(hashes: DataFrame) -> np.ndarray:
@@ -149,6 +150,17 @@ def _membership_filter(hashes: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _possible() -> Column:
+    """Whether sets of n and m shingles that share `shared` lists can be similar.
+
+    What they have in common lies in both prefixes, or behind the prefix of one of them.
+    Sets so small that comparing them costs less than a doubt always pass, as their lists may be of subsets.
+    """
+    behind = F.greatest(*(F.ceil(PERCENT * F.col(c) / 100) for c in ("n", "m"))) - 1
+    large_enough = 100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m")
+    return large_enough & ((F.least("n", "m") <= _SMALL) | ((F.col("shared") + behind) * (100 + PERCENT) >= PERCENT * (F.col("n") + F.col("m"))))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar."""
     side = lambda name: sets.select(F.col("class_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
@@ -201,10 +213,11 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
         .select("key", "class_id", "n", F.first(entry).over(lists).alias("hub"), F.lag(entry).over(lists).alias("before"))
         .where("class_id <> hub.class_id and class_id <> before.class_id")
     )
-    chained = members.select("class_id", "n", F.explode(F.array("hub", "before")).alias("other"))
+    # Neighbours in most of their lists are near copies; the others wait for the full comparison below.
+    neighbours = members.select("class_id", "n", F.explode(F.array("hub", "before")).alias("other"))
     tried = materialize(
-        chained.where(100 * F.col("other.n") >= PERCENT * F.col("n"))
-        .select(F.least("class_id", "other.class_id").alias("a"), F.greatest("class_id", "other.class_id").alias("b")).distinct()
+        neighbours.groupBy(F.least("class_id", "other.class_id").alias("a"), F.greatest("class_id", "other.class_id").alias("b"), "n", F.col("other.n").alias("m"))
+        .agg(F.count("*").alias("shared")).where(_possible()).select("a", "b").distinct()
     )
 
     entries = members.select("key", "class_id", "n").unionByName(members.select("key", "hub.class_id", "hub.n"))
@@ -233,16 +246,17 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     # What the chains and stars left apart: lists whose members lie in several components.
     rooted = entries.distinct().join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
+    # Lists with the same members stand as one, with their number.
     apart = (
         rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("many"), F.sum(F.xxhash64("class_id").cast("decimal(38,0)")).alias("who"))
-        .where("low <> high and many > 2").groupBy("many", "who").agg(F.min("key").alias("key")).select("key")
+        .where("low <> high").groupBy("many", "who").agg(F.min("key").alias("key"), F.count("*").alias("lists")).select("key", "lists")
     )
     mixed = materialize(rooted.join(apart, "key"))
     right = mixed.select("key", F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
     rest = (
-        mixed.withColumnRenamed("class_id", "a").join(right, "key")
-        .where(f"a < b and root <> other_root and 100 * least(n, m) >= {PERCENT} * greatest(n, m)")
-        .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+        mixed.withColumnRenamed("class_id", "a").join(right, "key").where("a < b and root <> other_root")
+        .groupBy("a", "b", "n", "m").agg(F.sum("lists").alias("shared")).where(_possible())
+        .select("a", "b").join(tried, ["a", "b"], "left_anti")
     )
     roots = components(links.unionByName(_linked(rest, sets)))
 
