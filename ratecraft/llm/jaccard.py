@@ -169,6 +169,28 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return held.where(100 * common >= PERCENT * (F.size("a_tokens") + F.size("b_tokens") - common)).select("a", "b")
 
 
+def _sets_of(source: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shingles of every class in `pairs` (a, b): (class_id, tokens). Other texts are passed over."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct().join(classes, "class_id")
+    held = source.sparkSession.sparkContext.broadcast(_membership_filter(wanted.select(F.xxhash64("doc_id").alias("h"))))
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            slot = batch.column(0).to_numpy() & ((1 << _FILTER_BITS) - 1)
+            inside = (held.value[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1
+            for _, data, bounds in text.pieces(batch.filter(pa.array(inside.astype(bool))).column(1)):
+                tokens, sets = _sets(data, bounds)
+                found = _fingerprints(tokens, sets)
+                new = np.array([not (c in seen or seen.add(c)) for c in found.tolist()], bool) & (np.diff(sets) > 0)
+                offsets = np.r_[0, np.cumsum(np.diff(sets)[new])].astype(np.int32)
+                arrays = pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[np.repeat(new, np.diff(sets))].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(found[new]), arrays], ["class_id", "tokens"])
+
+    sets = source.select(F.xxhash64("doc_id").alias("h"), "text").mapInArrow(shingle, "class_id long, tokens array<long>")
+    return materialize(sets.groupBy("class_id").agg(F.first("tokens").alias("tokens")))
+
+
 def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group texts linked by a similarity of 0.8 or more: (doc_id, n_shingles, component_id), one row per input row.
 
@@ -221,27 +243,11 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     )
 
     entries = members.select("key", "class_id", "n").unionByName(members.select("key", "hub.class_id", "hub.n"))
-    involved = entries.select("class_id").distinct().join(classes, "class_id")
-    held = spark.sparkContext.broadcast(_membership_filter(involved.select(F.xxhash64("doc_id").alias("h"))))
 
-    def involved_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            slot = batch.column(0).to_numpy() & ((1 << _FILTER_BITS) - 1)
-            inside = (held.value[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1
-            for _, data, bounds in text.pieces(batch.filter(pa.array(inside.astype(bool))).column(1)):
-                tokens, sets = _sets(data, bounds)
-                classes = _fingerprints(tokens, sets)
-                new = np.array([not (c in seen or seen.add(c)) for c in classes.tolist()], bool) & (np.diff(sets) > 0)
-                size = np.where(new, np.diff(sets), 0)
-                arrays = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(size[new])].astype(np.int32)), pa.array(tokens[np.repeat(new, np.diff(sets))].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(classes[new]), arrays], ["class_id", "tokens"])
-
-    sets = materialize(
-        source.select(F.xxhash64("doc_id").alias("h"), "text").mapInArrow(involved_sets, "class_id long, tokens array<long>")
-        .groupBy("class_id").agg(F.first("tokens").alias("tokens"))
-    )
-    links = materialize(_linked(tried, sets))
+    def linked(pairs: DataFrame) -> DataFrame:
+        return materialize(_linked(pairs, _sets_of(source, classes, pairs)))
+
+    links = linked(tried)
     roots = components(links)
 
     # What the chains and stars left apart: lists whose members lie in several components.
@@ -253,12 +259,12 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     )
     mixed = materialize(rooted.join(apart, "key"))
     right = mixed.select("key", F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-    rest = (
+    rest = materialize(
         mixed.withColumnRenamed("class_id", "a").join(right, "key").where("a < b and root <> other_root")
         .groupBy("a", "b", "n", "m").agg(F.sum("lists").alias("shared")).where(_possible())
         .select("a", "b").join(tried, ["a", "b"], "left_anti")
     )
-    roots = components(links.unionByName(_linked(rest, sets)))
+    roots = components(links.unionByName(linked(rest)))
 
     rooted = classes.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("class_id", "component_id")
