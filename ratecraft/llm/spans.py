@@ -63,9 +63,9 @@ def span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
 
 def sample_texts(docs: DataFrame, rows: int, chars: int, id_column: str, text_column: str) -> list[str]:
     """Slices of at most `chars` characters from `rows` texts, for training; both chosen by a hash of the row's id."""
-    hashed = docs.withColumn("_h", F.shiftrightunsigned(F.xxhash64(id_column), 1))
+    hashed = docs.withColumn("_h", F.shiftrightunsigned(F.xxhash64(id_column), 11))
     # A share of the hashes that holds about twice the rows wanted keeps what tasks send to the driver small.
     share = min(1.0, 2 * rows / max(1, docs.select(id_column).count()))
-    picked = hashed.where((F.col("_h") <= int(share * (2**63 - 1))) & (F.length(text_column) > 0)).select(F.col("_h").alias("h"), F.col(text_column).alias("t"))
+    picked = hashed.where((F.col("_h") <= int(share * 2**53)) & (F.length(text_column) > 0)).select(F.col("_h").alias("h"), F.col(text_column).alias("t"))
     start = F.when(F.length("t") > chars, F.pmod("h", F.length("t") - chars)).otherwise(0).cast("int") + 1
     return [r[1] for r in picked.select("h", F.substring("t", start, F.lit(chars)).alias("t")).orderBy("h", "t").limit(rows).collect()]
