@@ -36,6 +36,7 @@ FREQUENT_IN_TASK = 8
 FREQUENT_KNOWN = 1 << 20
 _BUFFER = 1 << 21
 _SMALL = 64
+_TRIED = 8
 _FILTER_BITS = 26
 _TOKEN_BITS = 47
 _TOKEN = np.uint64((1 << _TOKEN_BITS) - 1)
@@ -232,14 +233,16 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     entry = F.struct("class_id", "n")
     members = materialize(
         source.select("text").mapInArrow(post, "key long, class_id long, n int")
-        .select("key", "class_id", "n", F.first(entry).over(lists).alias("hub"), F.lag(entry).over(lists).alias("before"))
+        .select("key", "class_id", "n", F.first(entry).over(lists).alias("hub"), F.lag(entry).over(lists).alias("before"), F.lag(entry, 3).over(lists).alias("earlier"))
         .where("class_id <> hub.class_id and class_id <> before.class_id")
     )
-    # Neighbours in most of their lists are near copies; the others wait for the full comparison below.
-    neighbours = members.select("class_id", "n", F.explode(F.array("hub", "before")).alias("other"))
+    # A few neighbours of each class, those it meets most often, join most copies. All others wait for the full comparison below.
+    neighbours = members.select("class_id", "n", F.explode(F.array("hub", "before", "earlier")).alias("other")).where("other.class_id <> class_id")
+    closest = Window.partitionBy("class_id").orderBy(F.desc("shared"), "other")
     tried = materialize(
-        neighbours.groupBy(F.least("class_id", "other.class_id").alias("a"), F.greatest("class_id", "other.class_id").alias("b"), "n", F.col("other.n").alias("m"))
-        .agg(F.count("*").alias("shared")).where(_possible()).select("a", "b").distinct()
+        neighbours.where(100 * F.col("other.n") >= PERCENT * F.col("n")).groupBy("class_id", "n", F.col("other.class_id").alias("other"))
+        .agg(F.count("*").alias("shared")).where("n <= 64 or shared * 50 >= n").withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= _TRIED)
+        .select(F.least("class_id", "other").alias("a"), F.greatest("class_id", "other").alias("b")).distinct()
     )
 
     entries = members.select("key", "class_id", "n").unionByName(members.select("key", "hub.class_id", "hub.n"))

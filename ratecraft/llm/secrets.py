@@ -67,8 +67,15 @@ class RandomStrings:
         return np.add.reduceat(self.ratio[codes[:-1], codes[1:]], starts) - np.r_[self.ratio[codes[starts[1:] - 1], 0], 0]
 
 
+def _mixed(token: str) -> bool:
+    return any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
+
+
 def labelled_samples(texts: list[str]) -> tuple[list[str], list[str]]:
-    """Random strings (made up, and those the patterns find) and the ordinary tokens of the texts."""
+    """Random strings (made up, and those the patterns find) and the ordinary tokens of the texts.
+
+    Tokens that mix letters and digits may be secrets no pattern knows, so they count as neither.
+    """
     rng = random.Random(3)
     secrets = ["".join(rng.choice(letters) for _ in range(rng.randint(16, 64))) for letters in _SPELLINGS for _ in range(1500)]
     ordinary = ["configuration_value", "get-user-profile", "MAX_RETRY_COUNT", "readStreamFromTable", "2024-01-31", "application/json"]
@@ -76,7 +83,7 @@ def labelled_samples(texts: list[str]) -> tuple[list[str], list[str]]:
         found = pattern_spans(text)
         secrets += [m[0] for kind, a, b, _ in found if kind != "assign" for m in [_TOKEN.match(text, a, b)] if m]
         for m in re.finditer(r"[A-Za-z0-9+/_=-]{4,}", text):
-            if apart(found, [("", *m.span(), False)]):
+            if not _mixed(m[0]) and apart(found, [("", *m.span(), False)]):
                 ordinary.append(m[0])
     return secrets, ordinary
 
@@ -95,7 +102,7 @@ def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for k, text in enumerate(texts):
             found.append(pattern_spans(text))
             for m in _TOKEN.finditer(text):
-                if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]):
+                if _mixed(m[0]):
                     maybe.append((k, *m.span(), m[0]))
         scores = shared.value.scores([x[3] for x in maybe])
         for (k, a, b, _), score in zip(maybe, scores.tolist()):
