@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from ratecraft.functions.stats import Z_975, chi2_sf, f_sf, normal_two_sided_p
 from ratecraft.session import materialize
 
+EXACT_FIT = 1e-20  # residuals this small beside the response, in squares, are rounding noise
 LB_MAX_LAG = 8
 RANK_RCOND = 1e-12
 
@@ -183,12 +184,13 @@ def finalize_fit(row: dict, K: int) -> dict:
                 pass
     # Breusch-Pagan (studentized): n R^2 of e^2 on the regressors.
     ve2 = row["var_e2"]
-    if k >= 1 and ve2 is not None and ve2 > 1e-14 * max(1.0, (ssr / n) ** 2):
+    varies = css > EXACT_FIT * out["tss"]
+    if k >= 1 and varies and ve2 is not None and ve2 > 1e-14 * (ssr / n) ** 2:
         c = np.asarray(row["cov_xe2"], dtype=float)[:k]
         s_inv = binv * n
         out["bp_stat"] = float(n * (c @ s_inv @ c) / ve2)
     # Residual shape and autocorrelation.
-    if css > 1e-300 and row["skew_e"] is not None:
+    if varies and row["skew_e"] is not None:
         g1, g2 = float(row["skew_e"]), float(row["kurt_e"])
         out["skew"], out["kurt"] = g1, g2 + 3.0
         out["omnibus"] = _omnibus(float(n), g1, g2 + 3.0)

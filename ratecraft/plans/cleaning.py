@@ -40,7 +40,6 @@ from ratecraft.operators.resample import (
     period_overlaps,
     value_as_of,
 )
-from ratecraft.plans.dimensions import MAX_CONFIG_ROWS
 from ratecraft.sources.tables import FEED_TEXT_COLUMNS, read_table, require_tables
 
 # Validation rules of the clean panel, with inclusive bounds.
@@ -131,15 +130,12 @@ def policy_lines(rate_log: DataFrame, economies: DataFrame) -> DataFrame:
 
     Changes are cleaned per series, so dropping the other series first changes
     nothing in the policy series and spares parsing and de-duplicating the
-    lender feeds. The policy series ids (one per economy) are read on the
-    driver behind a row bound and become an IN filter that reaches the
-    Parquet scan; past the bound a semi-join on the series id does the same.
+    lender feeds. The lowest and highest policy series id, one row, become a
+    range filter that reaches the Parquet scan; a semi-join picks the series.
     """
-    ids = economies.select("policy_series_id").distinct().limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(ids) <= MAX_CONFIG_ROWS:
-        return rate_log.where(F.col("series_id").isin([int(r[0]) for r in ids]))
+    low, high = economies.agg(F.min("policy_series_id"), F.max("policy_series_id")).first()
     keys = economies.select(F.col("policy_series_id").alias("series_id")).distinct()
-    return rate_log.join(keys, "series_id", "left_semi")
+    return rate_log.where(F.col("series_id").between(F.lit(low), F.lit(high))).join(keys, "series_id", "left_semi")
 
 
 def policy_changes_from(changes: DataFrame, economies: DataFrame) -> DataFrame:
@@ -455,7 +451,8 @@ def joined_panel_from(inputs: Inputs) -> DataFrame:
     """Saving ratio and policy rate per region and quarter, before validation.
 
     The policy side has one row per economy and quarter (a few thousand rows
-    whatever the data volume), so this inner join is planned as a broadcast.
+    whatever the data volume), so that side is broadcast and the growing
+    saving side stays where it is.
     """
     return join_saving_policy(quarterly_saving_ratio_from(inputs), quarterly_policy_rate_from(inputs))
 
@@ -463,7 +460,7 @@ def joined_panel_from(inputs: Inputs) -> DataFrame:
 def join_saving_policy(saving: DataFrame, policy_quarters: DataFrame) -> DataFrame:
     """Inner join of formatted saving ratios and quarterly policy rates on economy and quarter."""
     policy = policy_quarters.select("economy_id", "quarter_start", "cash_rate")
-    return saving.join(policy, ["economy_id", "quarter_start"], "inner").select(
+    return saving.join(F.broadcast(policy), ["economy_id", "quarter_start"], "inner").select(
         "economy_id",
         "region_code",
         F.col("quarter_start").alias("date"),

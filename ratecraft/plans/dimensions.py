@@ -16,20 +16,6 @@ from pyspark.sql import functions as F
 
 from ratecraft.sources.tables import read_table
 
-MAX_CONFIG_ROWS = 1000
-
-
-class ConfigTooLargeError(RuntimeError):
-    """A configuration table is larger than a configuration table can be."""
-
-
-def _collect_bounded(df: DataFrame, name: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ConfigTooLargeError(f"{name} has more than {MAX_CONFIG_ROWS} rows")
-    return rows
-
-
 @dataclass(frozen=True)
 class Regime:
     regime_id: int
@@ -73,7 +59,7 @@ class ModelSpec:
 
 
 def load_regimes(spark: SparkSession, tables_dir: str) -> dict[int, Regime]:
-    rows = _collect_bounded(read_table(spark, tables_dir, "regimes"), "regimes")
+    rows = read_table(spark, tables_dir, "regimes").collect()
     out = {}
     for r in rows:
         out[int(r["regime_id"])] = Regime(
@@ -88,7 +74,7 @@ def load_regimes(spark: SparkSession, tables_dir: str) -> dict[int, Regime]:
 
 
 def load_specs(spark: SparkSession, tables_dir: str) -> dict[int, ModelSpec]:
-    rows = _collect_bounded(read_table(spark, tables_dir, "model_specs"), "model_specs")
+    rows = read_table(spark, tables_dir, "model_specs").collect()
     out = {}
     for r in rows:
         out[int(r["spec_id"])] = ModelSpec(

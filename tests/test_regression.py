@@ -109,3 +109,14 @@ def test_coefficient_rows_inference(spark):
     assert x["z"] == pytest.approx(0.6 / 0.164924, rel=1e-5)
     assert x["ci_low"] == pytest.approx(0.6 - 1.959964 * x["std_error"])
     assert 0 < x["p_value"] < 0.001
+
+
+def test_exact_line_has_no_residual_tests(spark):
+    _, s = fit(spark, {"line": ("hac", 1, 1, [(t, 0.1 + 0.7 * t, float(t)) for t in range(12)])}, max_lags=1)
+    assert s["line"]["skew"] is None and s["line"]["omnibus"] is None and s["line"]["bp_stat"] is None
+
+
+def test_tests_do_not_depend_on_the_unit(spark):
+    small = [(t, y * 1e-9, x) for t, y, x in EXACT]
+    _, s = fit(spark, {"one": ("hac", 1, 1, EXACT), "small": ("hac", 1, 1, small)}, max_lags=1)
+    assert s["small"]["bp_stat"] == pytest.approx(s["one"]["bp_stat"])
