@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm import text
 from ratecraft.llm.graph import components
-from ratecraft.session import materialize
+from ratecraft.llm.tables import RunTables
 
 SHINGLE = 5
 PERCENT = 80
@@ -189,7 +189,7 @@ def _sets_of(source: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(found[new]), arrays], ["class_id", "tokens"])
 
     sets = source.select(F.xxhash64("doc_id").alias("h"), "text").mapInArrow(shingle, "class_id long, tokens array<long>")
-    return materialize(sets.groupBy("class_id").agg(F.first("tokens").alias("tokens")))
+    return sets.groupBy("class_id").agg(F.first("tokens").alias("tokens"))
 
 
 def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -202,9 +202,10 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     spark = docs.sparkSession
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
-    first = materialize(source.mapInArrow(_class_pass, f"doc_id {kind}, n_shingles long, class_id long, token long, sets long"))
+    tables = RunTables(spark, "near-equal-texts")
+    first = tables.keep("first", source.mapInArrow(_class_pass, f"doc_id {kind}, n_shingles long, class_id long, token long, sets long"))
     texts = first.where("token is null").select("doc_id", "n_shingles", "class_id")
-    classes = materialize(texts.where("class_id is not null").groupBy("class_id", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
+    classes = tables.keep("classes", texts.where("class_id is not null").groupBy("class_id", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
 
     counted = first.where("token is not null").groupBy("token").agg(F.sum("sets").alias("sets"))
     top = counted.orderBy(F.desc("sets"), "token").limit(FREQUENT_KNOWN).toArrow()
@@ -231,27 +232,32 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     lists = Window.partitionBy("key").orderBy("n", "class_id")
     entry = F.struct("class_id", "n")
-    members = materialize(
+    members = tables.keep(
+        "members",
         source.select("text").mapInArrow(post, "key long, class_id long, n int")
         .select("key", "class_id", "n", F.first(entry).over(lists).alias("hub"), F.lag(entry).over(lists).alias("before"), F.lag(entry, 3).over(lists).alias("earlier"))
-        .where("class_id <> hub.class_id and class_id <> before.class_id")
+        .where("class_id <> hub.class_id and class_id <> before.class_id"),
     )
     # A few neighbours of each class, those it meets most often, join most copies. All others wait for the full comparison below.
     neighbours = members.select("class_id", "n", F.explode(F.array("hub", "before", "earlier")).alias("other")).where("other.class_id <> class_id")
     closest = Window.partitionBy("class_id").orderBy(F.desc("shared"), "other")
-    tried = materialize(
+    tried = tables.keep(
+        "tried",
         neighbours.where(100 * F.col("other.n") >= PERCENT * F.col("n")).groupBy("class_id", "n", F.col("other.class_id").alias("other"))
         .agg(F.count("*").alias("shared")).where("n <= 64 or shared * 50 >= n").withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= _TRIED)
-        .select(F.least("class_id", "other").alias("a"), F.greatest("class_id", "other").alias("b")).distinct()
+        .select(F.least("class_id", "other").alias("a"), F.greatest("class_id", "other").alias("b")).distinct(),
     )
 
     entries = members.select("key", "class_id", "n").unionByName(members.select("key", "hub.class_id", "hub.n"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        return materialize(_linked(pairs, _sets_of(source, classes, pairs)))
+    def linked(name: str, pairs: DataFrame) -> DataFrame:
+        sets = tables.keep(f"{name}-sets", _sets_of(source, classes, pairs))
+        found = tables.keep(name, _linked(pairs, sets))
+        tables.drop(f"{name}-sets")
+        return found
 
-    links = linked(tried)
-    roots = components(links)
+    links = linked("close-links", tried)
+    roots = components(links, tables, "close-roots")
 
     # What the chains and stars left apart: lists whose members lie in several components.
     rooted = entries.distinct().join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
@@ -260,14 +266,17 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
         rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("many"), F.sum(F.xxhash64("class_id").cast("decimal(38,0)")).alias("who"))
         .where("low <> high").groupBy("many", "who").agg(F.min("key").alias("key"), F.count("*").alias("lists")).select("key", "lists")
     )
-    mixed = materialize(rooted.join(apart, "key"))
+    mixed = tables.keep("mixed", rooted.join(apart, "key"))
+    tables.drop("members")
     right = mixed.select("key", F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-    rest = materialize(
+    rest = tables.keep(
+        "rest",
         mixed.withColumnRenamed("class_id", "a").join(right, "key").where("a < b and root <> other_root")
         .groupBy("a", "b", "n", "m").agg(F.sum("lists").alias("shared")).where(_possible())
-        .select("a", "b").join(tried, ["a", "b"], "left_anti")
+        .select("a", "b").join(tried, ["a", "b"], "left_anti"),
     )
-    roots = components(links.unionByName(linked(rest)))
+    tables.drop("mixed")
+    roots = components(links.unionByName(linked("other-links", rest)), tables, "roots")
 
     rooted = classes.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("class_id", "component_id")
