@@ -13,11 +13,15 @@ Texts with equal shingle sets form a class, and classes are joined:
 A list is first checked as a chain and a star, which joins copies in time linear
 in its length. Only pairs that are still apart after that are compared one by one,
 so groups of many copies never produce all their pairs and no link is lost.
+
+Every class has a sketch: a bitmap in which each shingle flips one bit. Two sketches
+differ in no more bits than the sets differ in shingles, so pairs whose sketches
+differ too much are passed over, and never a similar pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,7 @@ _BUFFER = 1 << 21
 _SMALL = 64
 _TRIED = 8
 _FILTER_BITS = 26
+_SKETCH = [f"s{k}" for k in range(8)]
 _TOKEN_BITS = 47
 _TOKEN = np.uint64((1 << _TOKEN_BITS) - 1)
 
@@ -69,8 +74,16 @@ def _fingerprints(tokens: np.ndarray, sets: np.ndarray) -> np.ndarray:
     return text.mix(total[sets[1:]] - total[sets[:-1]] + np.diff(sets).astype(np.uint64)).view(np.int64)
 
 
+def _sketches(tokens: np.ndarray, sets: np.ndarray) -> np.ndarray:
+    """A row of 64-bit words per set; each shingle flips one of their bits."""
+    bits, rows = 64 * len(_SKETCH), len(sets) - 1
+    slot = (text.mix(tokens + np.uint64(2)) % np.uint64(bits)).astype(np.int64)
+    flips = np.bincount(text.owners(sets) * bits + slot, minlength=rows * bits) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64).reshape(rows, len(_SKETCH))
+
+
 def _class_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per text with its set's size and class, and rows (shingle, sets) of shingles frequent in this task."""
+    """A row per text with its set's size, class and sketch, and rows (shingle, sets) of shingles frequent in this task."""
     held, size = [], 0
 
     def frequent() -> pa.RecordBatch:
@@ -79,23 +92,24 @@ def _class_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.diff(np.r_[first, len(ordered)])
         often = times >= FREQUENT_IN_TASK
         found = pa.array(ordered[first[often]].view(np.int64))
-        return pa.RecordBatch.from_arrays([pa.nulls(len(found), kind), pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.int64()), found, pa.array(times[often])], names)
+        none = pa.nulls(len(found), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.nulls(len(found), kind), none, none, found, pa.array(times[often]), *[none] * len(_SKETCH)], names)
 
-    names, kind = ["doc_id", "n_shingles", "class_id", "token", "sets"], pa.int64()
+    names, kind = ["doc_id", "n_shingles", "class_id", "token", "sets", *_SKETCH], pa.int64()
     for batch in batches:
         kind, parts = batch.column(0).type, []
         for _, data, bounds in text.pieces(batch.column(1)):
             tokens, sets = _sets(data, bounds)
-            parts.append((np.diff(sets), _fingerprints(tokens, sets)))
+            parts.append((np.diff(sets), _fingerprints(tokens, sets), _sketches(tokens, sets)))
             held.append(tokens)
             size += len(tokens)
             if size >= _BUFFER:
                 yield frequent()
                 held, size = [], 0
         if parts:
-            counts, classes = (np.concatenate(x) for x in zip(*parts))
+            counts, classes, sketches = (np.concatenate(x) for x in zip(*parts))
             none = pa.nulls(len(counts), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts.astype(np.int64)), pa.array(classes, mask=counts == 0), none, none], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts.astype(np.int64)), pa.array(classes, mask=counts == 0), none, none, *(pa.array(x) for x in sketches.T)], names)
     yield frequent()
 
 
@@ -162,6 +176,12 @@ def _possible() -> Column:
     return large_enough & ((F.least("n", "m") <= _SMALL) | ((F.col("shared") + behind) * (100 + PERCENT) >= PERCENT * (F.col("n") + F.col("m"))))
 
 
+def _alike(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
+    """Whether the sizes n and the sketches of two classes allow them to be similar."""
+    apart = sum((F.bit_count(a(s).bitwiseXOR(b(s))) for s in _SKETCH[1:]), F.bit_count(a(_SKETCH[0]).bitwiseXOR(b(_SKETCH[0]))))
+    return apart * (100 + PERCENT) <= (100 - PERCENT) * (a("n") + b("n"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar."""
     side = lambda name: sets.select(F.col("class_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
@@ -203,9 +223,11 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     tables = RunTables(spark, "near-equal-texts")
-    first = tables.keep("first", source.mapInArrow(_class_pass, f"doc_id {kind}, n_shingles long, class_id long, token long, sets long"))
-    texts = first.where("token is null").select("doc_id", "n_shingles", "class_id")
-    classes = tables.keep("classes", texts.where("class_id is not null").groupBy("class_id", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
+    first = tables.keep("first", source.mapInArrow(_class_pass, f"doc_id {kind}, n_shingles long, class_id long, token long, sets long, " + ", ".join(f"{s} long" for s in _SKETCH)))
+    rows = first.where("token is null")
+    texts = rows.select("doc_id", "n_shingles", "class_id")
+    classes = tables.keep("classes", rows.where("class_id is not null").groupBy("class_id", "n_shingles", *_SKETCH).agg(F.min("doc_id").alias("doc_id")))
+    sketches = classes.select("class_id", F.col("n_shingles").alias("n"), *_SKETCH)
 
     counted = first.where("token is not null").groupBy("token").agg(F.sum("sets").alias("sets"))
     top = counted.orderBy(F.desc("sets"), "token").limit(FREQUENT_KNOWN).toArrow()
@@ -256,7 +278,9 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
         tables.drop(f"{name}-sets")
         return found
 
-    links = linked("close-links", tried)
+    sides = [F.struct("n", *_SKETCH).alias(f"{name}_side") for name in ("a", "b")]
+    close = tried.join(sketches.select(F.col("class_id").alias("a"), sides[0]), "a").join(sketches.select(F.col("class_id").alias("b"), sides[1]), "b")
+    links = linked("close-links", tables.keep("close", close.where(_alike(lambda c: F.col(f"a_side.{c}"), lambda c: F.col(f"b_side.{c}"))).select("a", "b")))
     roots = components(links, tables, "close-roots")
 
     # What the chains and stars left apart: lists whose members lie in several components.
@@ -266,12 +290,12 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
         rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("many"), F.sum(F.xxhash64("class_id").cast("decimal(38,0)")).alias("who"))
         .where("low <> high").groupBy("many", "who").agg(F.min("key").alias("key"), F.count("*").alias("lists")).select("key", "lists")
     )
-    mixed = tables.keep("mixed", rooted.join(apart, "key"))
+    mixed = tables.keep("mixed", rooted.join(apart, "key").join(sketches.drop("n"), "class_id"))
     tables.drop("members")
-    right = mixed.select("key", F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
+    right = mixed.select("key", F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"), *(F.col(s).alias(f"other_{s}") for s in _SKETCH))
     rest = tables.keep(
         "rest",
-        mixed.withColumnRenamed("class_id", "a").join(right, "key").where("a < b and root <> other_root")
+        mixed.withColumnRenamed("class_id", "a").join(right, "key").where("a < b and root <> other_root").where(_alike(F.col, lambda c: F.col("m" if c == "n" else f"other_{c}")))
         .groupBy("a", "b", "n", "m").agg(F.sum("lists").alias("shared")).where(_possible())
         .select("a", "b").join(tried, ["a", "b"], "left_anti"),
     )
