@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ratecraft.llm import decontaminate, hilbert, jaccard, mixing, pii, quality, secrets
@@ -65,6 +66,16 @@ def test_groups_match_all_pairs(docs, rows):
     assert Counter(map(tuple, jaccard.near_equal_texts(docs).collect())) == expected
 
 
+def test_sketches_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size, changed in ((1, 0), (40, 3), (300, 30), (3000, 900)):
+        a = np.unique(rng.integers(0, 1 << 47, size, dtype=np.uint64))
+        b = np.unique(np.r_[a[changed:], rng.integers(0, 1 << 47, changed, dtype=np.uint64)])
+        left, right, none = jaccard._sketches(np.r_[a, b], np.array([0, len(a), len(a) + len(b), len(a) + len(b)]))
+        assert sum(int(x).bit_count() for x in (left ^ right).view(np.uint64)) <= len(np.setxor1d(a, b))
+        assert left.any() and not none.any()
+
+
 def test_benchmark_words_match_plain_python(spark, docs, rows):
     items = [(1, rows[11][1][200:420]), (2, rows[20][1]), (3, None), (None, "zeta 1"), (4, "?!"), (2, "the")]
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
