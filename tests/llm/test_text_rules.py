@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from ratecraft.llm import decontaminate, hilbert, jaccard, mixing, pii, quality, secrets
@@ -107,6 +109,30 @@ def test_word_counts_score_and_model_learns(docs, rows):
     assert by_id[11].bits_per_byte < 4
 
 
+def test_scores_follow_the_order_of_words(spark):
+    from pyspark.sql import functions as F
+
+    phrase = "seven grey herons crossed our quiet river before sunrise"  # made up, as is its reverse
+    rows = [(k, phrase) for k in range(40)] + [(40, phrase), (41, " ".join(reversed(phrase.split())))]
+    found = {r.doc_id: r.score for r in mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 40).collect()}
+    assert found[40] > found[41] + 3
+
+
+def test_counts_are_kept_by_whole_context():
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(400)) for _ in range(300)] + ["", None]
+    table = lambda some, chunk: pa.table({"text": pa.array(some, pa.string()), "held_out": [False] * len(some), "chunk": [chunk] * len(some)})
+    chunks = [table(texts[:150], 0), table(texts[150:], 1)]
+    asked = pa.concat_tables([mixing._asked(c, 1) for c in chunks])
+    answers = mixing._answered(asked)
+    coded = [" ".join([*(t or "").split(), "", ""]) if (t or "").split() else " " for t in texts]
+    follow = Counter((t[max(0, k - 5) : k], t[k]) for t in coded for k in range(len(t)))
+    for chunk, part in zip(chunks, (coded[:150], coded[150:])):
+        mine = answers.filter(pa.compute.equal(answers["chunk"], chunk["chunk"][0]))
+        found = np.concatenate([taken[3, :, 7] for *_, taken, _ in mixing._steps(chunk, mine, False)])
+        assert found.tolist() == [follow[t[max(0, k - 5) : k], t[k]] for t in part for k in range(len(t))]
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     found = hilbert.shard_documents(docs, shards=4).collect()
     places = {s: sorted(r.slot for r in found if r.shard == s) for s in range(4)}
