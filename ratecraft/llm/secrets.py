@@ -31,8 +31,32 @@ _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _SPELLINGS = (
     "0123456789abcdef", "0123456789ABCDEF", string.ascii_letters + string.digits,
     string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_", string.ascii_uppercase + string.digits,
+    string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters,
 )
 
+#: Words that identifiers are made of, in texts of any language.
+_NAMED = (
+    "abstract access account action active adapter address after allow answer application archive argument array async author average backup balance base "
+    "batch before begin binary block body boolean branch bridge browser buffer build button byte cache call cancel category change channel character check "
+    "child class clear client close cluster code collection color column command comment common company complete component config configuration connection "
+    "constant container content context control convert cookie copy count country create current customer data database date debug decimal default delete "
+    "delivery description destination detail device dictionary directory disable display distance document domain double download driver duration element "
+    "email empty enable encode engine entry error event example exception execute export extension factory failure feature field file filter final first "
+    "flag folder font format frame function general generate global graph group handler hash header height hidden history host http icon identifier image "
+    "import index info initial input insert instance integer interface internal invoice item iterator javascript join key keyboard label language last "
+    "layout length level library license limit line link list listener load local location lock logger login looking machine manager mapping market master "
+    "match maximum member memory menu message metadata method minimum mobile mode model module monitor mouse name native network node normal notification "
+    "null number object offset open operation option order ordinary origin output owner package page parameter parent parser partition password path "
+    "pattern payment percent permission person phone platform player plugin pointer policy position power prefix previous price primary print private "
+    "process product profile program progress project property protocol provider proxy public query queue quick random range rate read record region "
+    "register release remote remove render replace report request require reset resource response result retry return role root route row rule sample save "
+    "schedule schema scope screen script search second section security select sequence serial server service session setting shared shipping signature "
+    "simple single size socket sort source standard start state static status storage stream string style submit success summary support switch symbol "
+    "system table target task template test text thread time timeout title toggle token total transaction transfer transform trigger type unique unit "
+    "update upload usage user utility valid validate value variable vector version video view virtual visible warning weight widget width window worker "
+    "wrapper write year zone "
+).split()
+
 
 def pattern_spans(text: str) -> list[Span]:
     """Secrets in a known form, leftmost and without overlap within a kind."""
@@ -71,28 +95,40 @@ def _mixed(token: str) -> bool:
     return any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
 
 
+def _identifier(rng: random.Random, words: list[str]) -> str:
+    """Words joined as programs, paths and headings join them."""
+    style = rng.randrange(6)
+    if style < 2:
+        found = "".join(w.capitalize() for w in words)
+        return found if style else found[0].lower() + found[1:]
+    return ("_".join(words), "-".join(words), "_".join(words).upper(), "/" + "/".join(words))[style - 2]
+
+
 def labelled_samples(texts: list[str]) -> tuple[list[str], list[str]]:
-    """Random strings (made up, and those the patterns find) and the ordinary tokens of the texts.
+    """Random strings (made up, and those the patterns find) and the ordinary tokens of the texts, also joined to identifiers.
 
-    Tokens that mix letters and digits may be secrets no pattern knows, so they count as neither.
+    Tokens that are long or mix letters and digits may be secrets no pattern knows, so they count as neither.
     """
     rng = random.Random(3)
     secrets = ["".join(rng.choice(letters) for _ in range(rng.randint(16, 64))) for letters in _SPELLINGS for _ in range(1500)]
-    ordinary = ["configuration_value", "get-user-profile", "MAX_RETRY_COUNT", "readStreamFromTable", "2024-01-31", "application/json"]
+    ordinary = ["configuration_value", "get-user-profile", "MAX_RETRY_COUNT", "readStreamFromTable", "2024-01-31", "application/json", *_NAMED]
     for text in texts:
         found = pattern_spans(text)
         secrets += [m[0] for kind, a, b, _ in found if kind != "assign" for m in [_TOKEN.match(text, a, b)] if m]
         for m in re.finditer(r"[A-Za-z0-9+/_=-]{4,}", text):
-            if not _mixed(m[0]) and apart(found, [("", *m.span(), False)]):
+            if len(m[0]) < 16 and not _mixed(m[0]) and apart(found, [("", *m.span(), False)]):
                 ordinary.append(m[0])
-    return secrets, ordinary
+    words = [*(w.lower() for w in ordinary if w.isalpha()), *_NAMED * (1 + len(ordinary) // len(_NAMED) // 2)]
+    for _ in range(4 * len(_SPELLINGS) * 1500):
+        ordinary.append(_identifier(rng, [rng.choice(words) for _ in range(rng.randint(2, 5))]))
+    return secrets, ordinary + [c * 40 for c in string.ascii_letters + "+/_=-" for _ in range(50)]
 
 
 def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Spans of secrets in every text: (doc_id, spans), one row per input row.
 
-    A null or empty text has none. The models add tokens of 16 characters or more, with a
-    letter and a digit, that touch no span of the patterns.
+    A null or empty text has none. The models add tokens of 16 characters or more
+    that touch no span of the patterns.
     """
     models = RandomStrings.train(*labelled_samples(sample_texts(docs, TRAINING_ROWS, TRAINING_CHARS, id_column, text_column)))
     shared = docs.sparkSession.sparkContext.broadcast(models)
@@ -102,8 +138,7 @@ def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for k, text in enumerate(texts):
             found.append(pattern_spans(text))
             for m in _TOKEN.finditer(text):
-                if _mixed(m[0]):
-                    maybe.append((k, *m.span(), m[0]))
+                maybe.append((k, *m.span(), m[0]))
         scores = shared.value.scores([x[3] for x in maybe])
         for (k, a, b, _), score in zip(maybe, scores.tolist()):
             if score >= max(MIN_RATIO, MIN_RATE * (b - a)):

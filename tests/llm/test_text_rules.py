@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -157,6 +158,26 @@ def test_masking_and_added_secrets(spark, docs):
     assert [(s.kind, made_up[s.start : s.end]) for s in spans] == [("random", "Zk3Qx9VbT7LmW2pRs8Yd")]
 
 
+def test_random_strings_without_digits_are_told_from_identifiers():
+    # All made up: texts to train on, random strings that stand for keys, and identifiers that the texts do not hold.
+    texts = ["The service reads each request and returns the current profile of a user, or an error message when the connection is closed. "
+             "Every application has a configuration with default values for the maximum number of threads, the timeout and the location of shared files. "
+             "International customers may change their language, address and payment settings at any time before the order has been processed."]
+    model = secrets.RandomStrings.train(*secrets.labelled_samples(texts))
+    hits = lambda tokens: [s >= max(secrets.MIN_RATIO, secrets.MIN_RATE * len(t)) for t, s in zip(tokens, model.scores(tokens).tolist())]
+    rng = random.Random(77)
+    for letters in (string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters):
+        assert np.mean(hits(["".join(rng.choice(letters) for _ in range(20)) for _ in range(500)])) > 0.95
+    assert not any(hits(["get_user_settings_by_location", "MAXIMUM_CONNECTION_TIMEOUT", "/usr/local/share/applications", "HttpServletRequestWrapper", "internationalization", "-" * 30]))
+
+
+def test_random_keys_of_letters_are_found(spark, docs):
+    made_up = "key qzvkxwjpfhtgbnry ends"  # an invented credential
+    extra = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(99, made_up)], "doc_id long, text string"))
+    spans = next(r.spans for r in secrets.secret_spans(extra).collect() if r.doc_id == 99)
+    assert [made_up[s.start : s.end] for s in spans] == ["qzvkxwjpfhtgbnry"]
+
+
 def test_empty_tables(spark):
     none, items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "item_id long, text string")
     for found in (jaccard.near_equal_texts(none), quality.repetition_report(none), decontaminate.benchmark_overlap(none, items), hilbert.shard_documents(none), secrets.secret_spans(none), pii.personal_data(none)):
