@@ -33,7 +33,9 @@ _CHUNK_CHARS = 1 << 22
 
 _MARKUP = re.compile(
     r"<!--(?:.*?-->|.*)"
-    r"|<(script|style|template|noscript|iframe|svg|math|head|select|textarea|button|object)\b[^>]*>(?:.*?</\1\s*>|.*)"
+    r"|<(script|style|iframe|textarea)\b[^>]*>(?:.*?</\1\s*>|.*)"
+    r"|<title\b[^>]*>(?:(?!</?(?:title|head|body)\b).)*+"
+    r"|<(template|noscript|svg|math|select|button|object)\b[^>]*>(?:(?!<\2\b).)*?</\2\s*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^'\"<>]|\"[^\"<]*\"|'[^'<]*')*+>|[^>]*>)"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
@@ -42,7 +44,7 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 _SPACE = re.compile(r"\s+")
 
 
@@ -81,24 +83,24 @@ def blocks(html: str) -> list[Block]:
             parts.append(html[at : m.start()])
             linked += (m.start() - at) * (in_link > 0)
         at = m.end()
-        if m[3] is None:
+        if m[4] is None:
             continue
-        tag = m[3].lower()
+        tag = m[4].lower()
         if tag in _INLINE:
-            in_link = max(0, in_link + (-1 if m[2] else 1)) if tag == "a" else in_link
+            in_link = max(0, in_link + (-1 if m[3] else 1)) if tag == "a" else in_link
             if tag == "br":
                 parts.append(" ")
             continue
         close_block()
         in_link = 0
-        if m[2]:
+        if m[3]:
             leave(tag)
         elif tag not in _VOID:
             if stack and stack[-1][0] == "p":
                 stack.pop()  # a paragraph ends where another block begins
             if tag in ("li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == tag:
                 stack.pop()
-            names = [w.lower() for n in _NAMES.findall(m[4]) for w in re.split(r"[^A-Za-z]+", "".join(n)) if w]
+            names = [w.lower() for n in _NAMES.findall(m[5]) for w in re.split(r"[^A-Za-z]+", "".join(n)) if w]
             stack.append((tag, (f"<{tag}>", *names)))
     parts.append(html[at:])
     close_block()

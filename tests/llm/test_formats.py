@@ -42,6 +42,12 @@ def test_main_text_of_pages(spark):
     assert found[90].text == "" and found[91].text == "" and len(found) == 33
 
 
+def test_unclosed_elements_keep_the_page():
+    assert [b.text for b in html.blocks("<head><title>t</title><meta charset=utf-8><body><p>a<p>b")] == ["a", "b"]
+    for tag in ("button", "select", "object", "noscript"):
+        assert [b.text for b in html.blocks(f"<p>a</p><{tag}><p>b</p><p>c</p><{tag}>x</{tag}><p>d</p>")] == ["a", "b", "c", "d"]
+
+
 def test_blocks_survive_broken_markup():
     assert [b.text for b in html.blocks('<p>a<script>x</p>')] == ["a"]
     assert [b.text for b in html.blocks('<div title="a>b">x<!-- c')] == ["x"]
