@@ -142,10 +142,11 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
         find = _representatives(length, before, run)
         asked = pool.mapInArrow(find, _RUNS) if before else texts.mapInArrow(lambda batches: find(_distinct(batches)), _RUNS)
         runs = tables.keep(f"runs-{run}", asked)
-        repeated = runs.groupBy("key").agg(F.sum("n").alias("times")).where("times > 1").select("key")
+        # Written first, so that Spark can split a run that very many texts share when it joins.
+        repeated = tables.keep(f"repeated-{run}", runs.groupBy("key").agg(F.sum("n").alias("times")).where("times > 1").select("key"))
         by_text = runs.join(repeated, "key").groupBy("text_id").agg(F.collect_set("key").alias("repeated"))
         pool = tables.keep(f"texts-{run}", pool.drop("repeated").join(by_text, "text_id").select("text_id", "copies", "text", "repeated"))
-        tables.drop(f"runs-{run}", *([f"texts-{before}"] if before else []))
+        tables.drop(f"runs-{run}", f"repeated-{run}", *([f"texts-{before}"] if before else []))
         before = run
     # Most windows that come this far are repeated. Those that are not occur in one text, which the aggregate can name.
     once = (
