@@ -34,14 +34,17 @@ from ratecraft.llm.tables import RunTables
 
 SHINGLE = 5
 PERCENT = 80
-#: A shingle is counted as frequent if this many sets of a task's buffer hold it.
-FREQUENT_IN_TASK = 8
+#: A shingle in at least this many texts counts as frequent.
+FREQUENT = 8
 #: Most frequent shingles whose rank is known to all tasks. It bounds the broadcast and only affects the order.
-FREQUENT_KNOWN = 1 << 20
-_BUFFER = 1 << 21
+FREQUENT_KNOWN = 1 << 21
+#: Share of the shingles, those first in the order of hashes, that are counted. Others rarely come into a prefix.
+_COUNTED = 1.0
 _SMALL = 64
 _TRIED = 8
 _FILTER_BITS = 26
+#: Bits of a packed list that hold how many lists it stands for.
+_MANY_BITS = 20
 _SKETCH = [f"s{k}" for k in range(8)]
 _TOKEN_BITS = 47
 _TOKEN = np.uint64((1 << _TOKEN_BITS) - 1)
@@ -83,34 +86,35 @@ def _sketches(tokens: np.ndarray, sets: np.ndarray) -> np.ndarray:
 
 
 def _class_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per text with its set's size, class and sketch, and rows (shingle, sets) of shingles frequent in this task."""
-    held, size = [], 0
-
-    def frequent() -> pa.RecordBatch:
-        ordered = np.sort(np.concatenate(held)) if held else np.zeros(0, np.uint64)
-        first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.zeros(0, np.int64)
-        times = np.diff(np.r_[first, len(ordered)])
-        often = times >= FREQUENT_IN_TASK
-        found = pa.array(ordered[first[often]].view(np.int64))
-        none = pa.nulls(len(found), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.nulls(len(found), kind), none, none, found, pa.array(times[often]), *[none] * len(_SKETCH)], names)
-
-    names, kind = ["doc_id", "n_shingles", "class_id", "token", "sets", *_SKETCH], pa.int64()
+    """A row per text with its set's size, class and sketch."""
     for batch in batches:
-        kind, parts = batch.column(0).type, []
+        parts = []
         for _, data, bounds in text.pieces(batch.column(1)):
             tokens, sets = _sets(data, bounds)
             parts.append((np.diff(sets), _fingerprints(tokens, sets), _sketches(tokens, sets)))
-            held.append(tokens)
-            size += len(tokens)
-            if size >= _BUFFER:
-                yield frequent()
-                held, size = [], 0
         if parts:
             counts, classes, sketches = (np.concatenate(x) for x in zip(*parts))
-            none = pa.nulls(len(counts), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts.astype(np.int64)), pa.array(classes, mask=counts == 0), none, none, *(pa.array(x) for x in sketches.T)], names)
-    yield frequent()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts.astype(np.int64)), pa.array(classes, mask=counts == 0), *(pa.array(x) for x in sketches.T)],
+                ["doc_id", "n_shingles", "class_id", *_SKETCH],
+            )
+
+
+def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Shingles, offsets and classes of a task's texts (the first column), each class once; its copies are left empty."""
+    seen: set[int] = set()
+    for batch in batches:
+        for _, data, bounds in text.pieces(batch.column(0)):
+            tokens, sets = _sets(data, bounds)
+            classes, size = _fingerprints(tokens, sets), np.diff(sets)
+            new = np.array([not (c in seen or seen.add(c)) for c in classes.tolist()], bool)
+            yield tokens[np.repeat(new, size)], np.r_[0, np.cumsum(np.where(new, size, 0))], classes
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles to count, once for each text that has them."""
+    for tokens, _, _ in _new_sets(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(tokens[tokens < np.uint64(_COUNTED * (1 << _TOKEN_BITS))].view(np.int64))], ["token"])
 
 
 def _needed(n: np.ndarray) -> np.ndarray:
@@ -165,15 +169,22 @@ def _membership_filter(hashes: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _possible() -> Column:
-    """Whether sets of n and m shingles that share `shared` lists can be similar.
+def _times(lists: Column) -> Column:
+    """How many lists the packed ones stand for."""
+    return F.aggregate(lists, F.lit(0).cast("long"), lambda total, x: total + x.bitwiseAND((1 << _MANY_BITS) - 1))
+
+
+def _possible(n: Column, m: Column, shared: Column) -> Column:
+    """Whether sets of n and m shingles that share so many lists can be similar.
 
     What they have in common lies in both prefixes, or behind the prefix of one of them.
-    Sets so small that comparing them costs less than a doubt always pass, as their lists may be of subsets.
+    Sets so small that comparing them costs less than a doubt always pass, as their lists may be of subsets,
+    and so do those so large that a packed list may not hold its number.
     """
-    behind = F.greatest(*(F.ceil(PERCENT * F.col(c) / 100) for c in ("n", "m"))) - 1
-    large_enough = 100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m")
-    return large_enough & ((F.least("n", "m") <= _SMALL) | ((F.col("shared") + behind) * (100 + PERCENT) >= PERCENT * (F.col("n") + F.col("m"))))
+    behind = F.greatest(*(F.ceil(PERCENT * c / 100) for c in (n, m))) - 1
+    small, large = F.least(n, m), F.greatest(n, m)
+    doubt = (small <= _SMALL) | (large >= 1 << _MANY_BITS)
+    return (100 * small >= PERCENT * large) & (doubt | ((shared + behind) * (100 + PERCENT) >= PERCENT * (n + m)))
 
 
 def _alike(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
@@ -182,6 +193,14 @@ def _alike(a: Callable[[str], Column], b: Callable[[str], Column]) -> Column:
     return apart * (100 + PERCENT) <= (100 - PERCENT) * (a("n") + b("n"))
 
 
+def _closest(met: DataFrame) -> DataFrame:
+    """The pairs (a, b) of each class with the classes that it met in most lists. Large sets that met in few lists are left out."""
+    most = Window.partitionBy("class_id").orderBy(F.desc("shared"), "other")
+    counted = met.groupBy("class_id", "n", F.col("other.class_id").alias("other")).agg(F.sum("lists").alias("shared")).where("n <= 64 or shared * 50 >= n")
+    tried = counted.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= _TRIED)
+    return tried.select(F.least("class_id", "other").alias("a"), F.greatest("class_id", "other").alias("b")).distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar."""
     side = lambda name: sets.select(F.col("class_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
@@ -223,34 +242,27 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     tables = RunTables(spark, "near-equal-texts")
-    first = tables.keep("first", source.mapInArrow(_class_pass, f"doc_id {kind}, n_shingles long, class_id long, token long, sets long, " + ", ".join(f"{s} long" for s in _SKETCH)))
-    rows = first.where("token is null")
-    texts = rows.select("doc_id", "n_shingles", "class_id")
-    classes = tables.keep("classes", rows.where("class_id is not null").groupBy("class_id", "n_shingles", *_SKETCH).agg(F.min("doc_id").alias("doc_id")))
+    first = tables.keep("first", source.mapInArrow(_class_pass, f"doc_id {kind}, n_shingles long, class_id long, " + ", ".join(f"{s} long" for s in _SKETCH)))
+    texts = first.select("doc_id", "n_shingles", "class_id")
+    classes = tables.keep("classes", first.where("class_id is not null").groupBy("class_id", "n_shingles", *_SKETCH).agg(F.min("doc_id").alias("doc_id")))
     sketches = classes.select("class_id", F.col("n_shingles").alias("n"), *_SKETCH)
 
-    counted = first.where("token is not null").groupBy("token").agg(F.sum("sets").alias("sets"))
-    top = counted.orderBy(F.desc("sets"), "token").limit(FREQUENT_KNOWN).toArrow()
+    counted = source.select("text").mapInArrow(_counted, "token long").groupBy("token").agg(F.count("*").alias("sets"))
+    top = counted.where(F.col("sets") >= FREQUENT).orderBy(F.desc("sets"), "token").limit(FREQUENT_KNOWN).toArrow()
     tokens, times = top["token"].to_numpy().view(np.uint64), top["sets"].to_numpy()
     order = np.argsort(tokens)
     frequent = tokens[order], np.minimum(np.log2(np.maximum(times[order], 1)).astype(np.uint64) + np.uint64(1), np.uint64(31))
     by_size = classes.where("n_shingles <= 1000").groupBy("n_shingles").count().orderBy("n_shingles").collect()
     all_sets = first.agg(F.sum("n_shingles")).first()[0] or 1
-    light = _light_size([(r[0], r[1]) for r in by_size], 1 + float(times.sum()) / all_sets)
+    light = _light_size([(r[0], r[1]) for r in by_size], 1 + float(times.sum()) / (_COUNTED * all_sets))
     shared = spark.sparkContext.broadcast((*frequent, light))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *frequent, light = shared.value
-        seen: set[int] = set()
-        for batch in batches:
-            for _, data, bounds in text.pieces(batch.column(0)):
-                tokens, sets = _sets(data, bounds)
-                classes, size = _fingerprints(tokens, sets), np.diff(sets)
-                new = np.array([not (c in seen or seen.add(c)) for c in classes.tolist()], bool)
-                keep = np.repeat(new, size)
-                size = np.where(new, size, 0)
-                keys, owner = _postings(tokens[keep], np.r_[0, np.cumsum(size)], frequent, light)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(classes[owner]), pa.array(size[owner].astype(np.int32))], ["key", "class_id", "n"])
+        for tokens, sets, classes in _new_sets(batches):
+            keys, owner = _postings(tokens, sets, frequent, light)
+            size = np.diff(sets)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(classes[owner]), pa.array(size[owner].astype(np.int32))], ["key", "class_id", "n"])
 
     lists = Window.partitionBy("key").orderBy("n", "class_id")
     entry = F.struct("class_id", "n")
@@ -262,13 +274,7 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     )
     # A few neighbours of each class, those it meets most often, join most copies. All others wait for the full comparison below.
     neighbours = members.select("class_id", "n", F.explode(F.array("hub", "before", "earlier")).alias("other")).where("other.class_id <> class_id")
-    closest = Window.partitionBy("class_id").orderBy(F.desc("shared"), "other")
-    tried = tables.keep(
-        "tried",
-        neighbours.where(100 * F.col("other.n") >= PERCENT * F.col("n")).groupBy("class_id", "n", F.col("other.class_id").alias("other"))
-        .agg(F.count("*").alias("shared")).where("n <= 64 or shared * 50 >= n").withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= _TRIED)
-        .select(F.least("class_id", "other").alias("a"), F.greatest("class_id", "other").alias("b")).distinct(),
-    )
+    tried = tables.keep("tried", _closest(neighbours.where(100 * F.col("other.n") >= PERCENT * F.col("n")).withColumn("lists", F.lit(1))))
 
     entries = members.select("key", "class_id", "n").unionByName(members.select("key", "hub.class_id", "hub.n"))
 
@@ -290,14 +296,19 @@ def near_equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: st
         rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("many"), F.sum(F.xxhash64("class_id").cast("decimal(38,0)")).alias("who"))
         .where("low <> high").groupBy("many", "who").agg(F.min("key").alias("key"), F.count("*").alias("lists")).select("key", "lists")
     )
-    mixed = tables.keep("mixed", rooted.join(apart, "key").join(sketches.drop("n"), "class_id"))
+    # Each list is packed with its number into one value. Every class carries all of its lists, so that a pair is found in
+    # the first list that it shares, once, and what it shares is known there.
+    held = rooted.join(apart, "key").withColumn("list", F.shiftleft("key", _MANY_BITS).bitwiseOR(F.least("lists", F.lit((1 << _MANY_BITS) - 1))))
+    mixed = held.join(held.groupBy("class_id").agg(F.collect_set("list").alias("all_lists")).join(sketches.drop("n"), "class_id"), "class_id")
+    mixed = tables.keep("mixed", mixed.select("list", "class_id", "n", "root", "all_lists", *_SKETCH))
     tables.drop("members")
-    right = mixed.select("key", F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"), *(F.col(s).alias(f"other_{s}") for s in _SKETCH))
+    right = mixed.select("list", *(F.col(c).alias(f"other_{c}") for c in ("class_id", "n", "root", "all_lists", *_SKETCH)))
+    common = F.array_intersect("all_lists", "other_all_lists")
+    pair = (F.col("class_id") < F.col("other_class_id")) & (F.col("root") != F.col("other_root")) & _alike(F.col, lambda c: F.col(f"other_{c}"))
     rest = tables.keep(
         "rest",
-        mixed.withColumnRenamed("class_id", "a").join(right, "key").where("a < b and root <> other_root").where(_alike(F.col, lambda c: F.col("m" if c == "n" else f"other_{c}")))
-        .groupBy("a", "b", "n", "m").agg(F.sum("lists").alias("shared")).where(_possible())
-        .select("a", "b").join(tried, ["a", "b"], "left_anti"),
+        mixed.join(right, "list").where(pair & (F.array_min(common) == F.col("list")) & _possible(F.col("n"), F.col("other_n"), _times(common)))
+        .select(F.col("class_id").alias("a"), F.col("other_class_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"),
     )
     tables.drop("mixed")
     roots = components(links.unionByName(linked("other-links", rest)), tables, "roots")
