@@ -49,8 +49,8 @@ RANK_RCOND = 1e-12
 def _rank_ok(cov: np.ndarray, means: np.ndarray) -> tuple[bool, np.ndarray]:
     """Full rank of [1, X] given centred covariance; also returns the scale D."""
     d = np.diag(cov).copy()
-    scale = np.maximum(1.0, means * means)
-    if np.any(~np.isfinite(d)) or np.any(d <= 1e-14 * scale):
+    # Relative to the mean, so that the unit of a column does not matter.
+    if np.any(~np.isfinite(d)) or np.any(d <= 1e-14 * means * means):
         return False, d
     sd = np.sqrt(d)
     corr = cov / np.outer(sd, sd)
@@ -104,6 +104,31 @@ def solve_moments(n: int, k: int, mx: np.ndarray, cxx: np.ndarray, cxy: np.ndarr
     return out
 
 
+def full_rank_inverse(products: np.ndarray) -> np.ndarray | None:
+    """The inverse of a matrix of summed products, or None where its columns are linearly dependent."""
+    ok, scale = _rank_ok(products, np.zeros(len(products)))
+    return np.linalg.inv(products / np.outer(scale, scale)) / np.outer(scale, scale) if ok else None
+
+
+def robust_slopes(x: np.ndarray, y: np.ndarray, hac_lags: int) -> tuple[str, np.ndarray | None, np.ndarray | None]:
+    """Status, slopes and Newey-West errors of y on the columns of x and an intercept, for one short series in order."""
+    n, k = x.shape
+    if n <= k + 1:
+        return "too_few_rows", None, None
+    mean = x.mean(axis=0)
+    centred, response = x - mean, y - y.mean()
+    solved = solve_moments(n, k, mean, centred.T @ centred / n, centred.T @ response / n, float(response @ response / n), float(y.mean()))
+    if solved["status"] != "ok":
+        return solved["status"], None, None
+    slopes, inverse = np.array(solved["beta"]), np.array(solved["binv"]).reshape(k, k)
+    scores = centred * (response - centred @ slopes)[:, None]
+    total = scores.T @ scores
+    for lag in range(1, min(hac_lags, n - 1) + 1):
+        crossed = scores[lag:].T @ scores[:-lag]
+        total += (1 - lag / (hac_lags + 1)) * (crossed + crossed.T)
+    return "ok", slopes, np.sqrt(np.maximum(np.diag(inverse @ total @ inverse), 0))
+
+
 def _sym(vals: Sequence[float], size: int) -> np.ndarray:
     """Symmetric matrix from its upper triangle listed row by row."""
     m = np.zeros((size, size))

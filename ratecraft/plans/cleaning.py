@@ -182,8 +182,12 @@ def policy_period_rate_from(changes: DataFrame, economies: DataFrame, period: st
 
 
 def quarterly_policy_rate_from(inputs: Inputs) -> DataFrame:
-    changes = clean_rate_changes_from(policy_lines(inputs.rate_log, inputs.economies))
-    q = policy_period_rate_from(changes, inputs.economies, "quarter", "quarter_start")
+    return policy_quarters_from(clean_rate_changes_from(policy_lines(inputs.rate_log, inputs.economies)), inputs.economies)
+
+
+def policy_quarters_from(changes: DataFrame, economies: DataFrame) -> DataFrame:
+    """Day-weighted mean policy rate per economy and calendar quarter, from clean changes."""
+    q = policy_period_rate_from(changes, economies, "quarter", "quarter_start")
     return q.select(
         "economy_id",
         "quarter_start",

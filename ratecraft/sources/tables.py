@@ -6,10 +6,10 @@ they need so the scan's ReadSchema stays narrow and filters reach the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,56 +60,67 @@ def require_tables(spark: SparkSession, tables_dir: str, names: Iterable[str]) -
     return {n: read_table(spark, tables_dir, n) for n in names}
 
 
-def read_first_available(
-    spark: SparkSession, sources: Sequence[tuple[str, str]]
-) -> tuple[DataFrame, str]:
-    """Read the first existing Parquet source of ``(path, label)`` pairs.
+def _clean_cell(cell: str) -> Column:
+    """A cell's text without a byte-order mark, which also hides the quotes of a file's first cell."""
+    return F.regexp_replace(cell, '^\uFEFF"?([^"]*)"?$', "$1")
 
-    Returns the frame with a ``frequency`` column holding the label, and the
-    label. Only a missing path moves on to the next source; any other error
-    is raised.
-    """
-    for path, label in sources:
-        try:
-            df = spark.read.parquet(path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                continue
-            raise
-        return df.withColumn("frequency", F.lit(label)), label
-    raise MissingInputError("none of the sources exists: " + ", ".join(p for p, _ in sources))
 
+def read_text_csv(spark: SparkSession, folder: str, columns: dict[str, int]) -> DataFrame:
+    """All lines of the CSV files below a folder, as text: the columns picked by position, and where each line stands.
 
-def read_text_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Scan CSV files with every column as text, named c0 .. c{width-1}.
-
-    Nothing is inferred and nothing is skipped: preambles, headers and padding
-    rows come through and are removed later by the parsers, which keeps every
-    valid row wherever it sits in the file.
+    Nothing is inferred and nothing is skipped: preambles, headers and padding rows come
+    through and are removed later by the parsers, which keeps every valid row wherever it
+    sits in the file. `file` is the path, and (`block`, `line`) order the lines of a file.
+    A folder that is missing or holds no lines raises MissingInputError.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    return (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .csv(path)
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max(columns.values()) + 1)])
+    reader = spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+    try:
+        raw = reader.option("recursiveFileLookup", "true").csv(folder)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise MissingInputError(f"no files under {folder}") from exc
+        raise
+    found = raw.select(
+        *(_clean_cell(f"c{position}").alias(name) for name, position in columns.items()),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"),
     )
+    if found.isEmpty():
+        raise MissingInputError(f"no lines in the files under {folder}")
+    return found
 
 
-def read_change_log(spark: SparkSession, path: str, date_pos: int = 0, value_pos: int = 2, width: int = 7) -> DataFrame:
-    """A change-log CSV as ``(date_text, rate_text)`` taken by position."""
-    raw = read_text_csv(spark, path, width)
-    # A byte-order mark may lead the first cell of a file.
-    return raw.select(
-        F.regexp_replace(F.col(f"c{date_pos}"), r"^\uFEFF", "").alias("date_text"),
-        F.col(f"c{value_pos}").alias("rate_text"),
-    )
+def read_change_log(spark: SparkSession, folder: str, date: int = 0, rate: int = 2) -> DataFrame:
+    """Lines of the rate feeds below a folder. A feed's file is named for its series, as in `s104.csv`."""
+    lines = read_text_csv(spark, folder, {"date_text": date, "rate_text": rate})
+    series = F.regexp_extract("file", r"s(\d+)\.csv", 1).try_cast("long")
+    return lines.select(series.alias("series_id"), "date_text", "rate_text", F.col("block").alias("line_no"), F.col("line").alias("line_id"))
 
 
-def read_release(spark: SparkSession, path: str, columns: dict[str, int], width: int) -> DataFrame:
-    """A wide statistical release as text columns picked by position and renamed."""
-    raw = read_text_csv(spark, path, width)
-    return raw.select(
-        *[F.regexp_replace(F.col(f"c{pos}"), r"^\uFEFF", "").alias(name) for name, pos in columns.items()]
-    )
+def read_release(spark: SparkSession, folder: str, columns: dict[str, int]) -> DataFrame:
+    """Lines of wide account releases below a folder, with some columns by position.
+
+    A release's file is named for its economy and region, as in `e3_ABC-0000012.csv`.
+    """
+    lines = read_text_csv(spark, folder, columns)
+    part = lambda group: F.regexp_extract("file", r"e(\d+)_([A-Z]+-\d+)\.csv", group)
+    return lines.select(part(1).try_cast("long").alias("economy_id"), part(2).alias("region_code"), *columns, F.col("block").alias("published_at"), F.col("line").alias("row_id"))
+
+
+def read_first_available(sources: Iterable[tuple[str, Callable[[], DataFrame]]], key: str) -> DataFrame:
+    """For every value of `key`, the rows of the first source that has it, with the source's label as `frequency`.
+
+    A source is a label and a function that opens it. Missing sources are passed over, but not all may be missing.
+    """
+    found: DataFrame | None = None
+    missing = []
+    for label, read in sources:
+        try:
+            rows = read().withColumn("frequency", F.lit(label))
+        except MissingInputError as exc:
+            missing.append(str(exc))
+            continue
+        found = rows if found is None else found.unionByName(rows.join(found.select(key).distinct(), key, "left_anti"))
+    if found is None:
+        raise MissingInputError("; ".join(missing))
+    return found
