@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import pytest
+from pyspark.sql import functions as F
 
 from ratecraft.llm import decontaminate, hilbert, jaccard, mixing, pii, quality, secrets
 
@@ -100,7 +101,6 @@ def test_benchmark_words_match_plain_python(spark, docs, rows):
 
 
 def test_word_counts_score_and_model_learns(docs, rows):
-    from pyspark.sql import functions as F
 
     found = mixing.score_texts(docs, F.coalesce(F.col("doc_id") % 7 == 2, F.lit(False))).collect()
     assert len(found) == len(rows) and all(r.score < 0 for r in found)
@@ -111,7 +111,6 @@ def test_word_counts_score_and_model_learns(docs, rows):
 
 
 def test_scores_follow_the_order_of_words(spark):
-    from pyspark.sql import functions as F
 
     phrase = "seven grey herons crossed our quiet river before sunrise"  # made up, as is its reverse
     rows = [(k, phrase) for k in range(40)] + [(40, phrase), (41, " ".join(reversed(phrase.split())))]
@@ -182,3 +181,11 @@ def test_empty_tables(spark):
     none, items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "item_id long, text string")
     for found in (jaccard.near_equal_texts(none), quality.repetition_report(none), decontaminate.benchmark_overlap(none, items), hilbert.shard_documents(none), secrets.secret_spans(none), pii.personal_data(none)):
         assert found.collect() == []
+
+
+def test_texts_without_words_score_in_tasks_of_their_own(spark):
+    rows = [(1, None), (2, " \n"), (3, "")]
+    alone = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = mixing.score_texts(alone, F.lit(False)).collect()
+    assert {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens) for r in found} == {k: (1, 1, 3) for k in (1, 2, 3)}
+    assert mixing.score_texts(alone.limit(0), F.lit(False)).count() == 0
