@@ -72,10 +72,34 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+_BEFORE_AT, _AT, _DOT = (re.compile(p) for p in (r"[\w.%+-]+", r" ?[\[(]? ?(?:@|at) ?[\])]? ?(?=[\w-])", r" ?[\[(]? ?(?:\.|dot) ?[\])]? ?(?=[\w-])"))
+
+
+def spelled_address(value: str) -> bool:
+    """Whether a text is an address, its signs possibly in words, as in "me at example dot com".
+
+    A "dot" may also be part of a name, so all readings are followed at once, from left to right.
+    """
+    local = _BEFORE_AT.match(value)
+    # Places that lie behind a letter of the first name, and of a later one.
+    first, later = [False] * (len(value) + 1), [False] * (len(value) + 1)
+    for k in range(1, local.end() + 1 if local else 0):
+        if sign := _AT.match(value, k):
+            first[sign.end() + 1] = True
+    for k, letter in enumerate(value):
+        if first[k] or later[k]:
+            if letter.isalnum() or letter in "_-":
+                first[k + 1] |= first[k]
+                later[k + 1] |= later[k]
+            if sign := _DOT.match(value, k):
+                later[sign.end() + 1] = True
+    return later[-1]
+
+
 def _possible(kind: str, value: str) -> bool:
     digits = _digits(value)
     if kind == "email":
-        return re.fullmatch(r"[\w.%+-]+ ?[\[(]? ?(?:@|at) ?[\])]? ?[\w-]+(?: ?[\[(]? ?(?:\.|dot) ?[\])]? ?[\w-]+)+", value) is not None and re.search(r"@|[\[( ]at[\]) ]", value) is not None
+        return spelled_address(value) and re.search(r"@|[\[( ]at[\]) ]", value) is not None
     if kind == "ip":
         return re.fullmatch(r"\d{1,3}(?: ?[\[(]?\.[\])]? ?\d{1,3}){3}", value) is not None and all(int(p) <= 255 for p in re.findall(r"\d+", value))
     if kind == "card":

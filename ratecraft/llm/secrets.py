@@ -115,9 +115,8 @@ def labelled_samples(texts: list[str]) -> tuple[list[str], list[str]]:
     for text in texts:
         found = pattern_spans(text)
         secrets += [m[0] for kind, a, b, _ in found if kind != "assign" for m in [_TOKEN.match(text, a, b)] if m]
-        for m in re.finditer(r"[A-Za-z0-9+/_=-]{4,}", text):
-            if len(m[0]) < 16 and not _mixed(m[0]) and apart(found, [("", *m.span(), False)]):
-                ordinary.append(m[0])
+        short = [("", *m.span(), False) for m in re.finditer(r"[A-Za-z0-9+/_=-]{4,}", text) if len(m[0]) < 16 and not _mixed(m[0])]
+        ordinary += [text[a:b] for _, a, b, _ in apart(found, short)]
     words = [*(w.lower() for w in ordinary if w.isalpha()), *_NAMED * (1 + len(ordinary) // len(_NAMED) // 2)]
     for _ in range(4 * len(_SPELLINGS) * 1500):
         ordinary.append(_identifier(rng, [rng.choice(words) for _ in range(rng.randint(2, 5))]))
@@ -139,11 +138,11 @@ def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             found.append(pattern_spans(text))
             for m in _TOKEN.finditer(text):
                 maybe.append((k, *m.span(), m[0]))
-        scores = shared.value.scores([x[3] for x in maybe])
+        scores, more = shared.value.scores([x[3] for x in maybe]), [[] for _ in texts]
         for (k, a, b, _), score in zip(maybe, scores.tolist()):
             if score >= max(MIN_RATIO, MIN_RATE * (b - a)):
-                found[k] += apart(found[k], [(RANDOM, a, b, False)])
-        return found
+                more[k].append((RANDOM, a, b, False))
+        return [base + apart(base, new) for base, new in zip(found, more)]
 
     return find_spans(docs, find, (*KINDS, RANDOM), id_column, text_column)
 

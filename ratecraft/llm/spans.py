@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,10 @@ CHUNK_CHARS = 1 << 19
 
 
 def apart(found: list[Span], new: list[Span]) -> list[Span]:
-    """Those of `new` that touch none of `found`."""
-    return [s for s in new if all(s[2] <= f[1] or s[1] >= f[2] for f in found)]
+    """Those of `new` that overlap none of `found`."""
+    ordered = sorted((start, end) for _, start, end, _ in found)
+    starts, reach = [start for start, _ in ordered], [0, *accumulate((end for _, end in ordered), max)]
+    return [s for s in new if reach[bisect_left(starts, s[2])] <= s[1]]
 
 
 def find_spans(docs: DataFrame, find: Callable[[list[str]], list[list[Span]]], kinds: tuple[str, ...], id_column: str, text_column: str) -> DataFrame:
