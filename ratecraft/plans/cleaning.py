@@ -13,6 +13,7 @@ point-in-time rebuilds and incremental refreshes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -138,43 +139,47 @@ def policy_lines(rate_log: DataFrame, economies: DataFrame) -> DataFrame:
     return rate_log.where(F.col("series_id").between(F.lit(low), F.lit(high))).join(keys, "series_id", "left_semi")
 
 
-def policy_changes_from(changes: DataFrame, economies: DataFrame) -> DataFrame:
-    """Changes of each economy's policy series, with its calendar bounds."""
+def policy_changes_from(changes: DataFrame, economies: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Changes of each economy's policy series, with its calendar bounds. `also` names further keys of both sides."""
     eco = economies.select(
         "economy_id",
+        *also,
         F.col("policy_series_id").alias("series_id"),
         "calendar_start",
         "calendar_end",
     )
-    return changes.drop("economy_id").join(eco, "series_id")
+    return changes.drop("economy_id").join(eco, ["series_id", *also])
 
 
 # ---------------------------------------------------------- day-weighted rates
 
 
-def _period_spine(economies: DataFrame, period: str, out: str) -> DataFrame:
+def _period_spine(economies: DataFrame, period: str, out: str, also: Sequence[str] = ()) -> DataFrame:
     """Per economy, every period whose first day lies in [calendar_start, calendar_end]."""
     first = first_period_on_or_after("calendar_start", period)
     seq = F.when(first <= F.col("calendar_end"), F.sequence(first, F.col("calendar_end"), period_step(period)))
-    return economies.select("economy_id", F.explode(seq).alias(out))
+    return economies.select("economy_id", *also, F.explode(seq).alias(out))
 
 
-def policy_period_rate_from(changes: DataFrame, economies: DataFrame, period: str, out: str) -> DataFrame:
+def policy_period_rate_from(changes: DataFrame, economies: DataFrame, period: str, out: str, also: Sequence[str] = ()) -> DataFrame:
     """Day-weighted mean policy rate per economy and calendar period.
 
     A change counts from its own date and holds until the next one, so changes
     before the calendar seed its first days and later changes still apply. Days
     before the first change are not covered; a period without covered days has
-    a NULL rate and covered_days 0.
+    a NULL rate and covered_days 0. Keys in `also`, such as a snapshot's day, set
+    further copies of the log apart.
     """
-    pol = change_intervals(policy_changes_from(changes, economies), ["economy_id"])
+    keys = ["economy_id", *also]
+    pol = change_intervals(policy_changes_from(changes, economies, also), keys)
     a, b = clip_interval(F.col("effective_date"), F.col("valid_to"), F.col("calendar_start"), F.col("calendar_end"))
-    clipped = pol.select("economy_id", "rate", a.alias("a"), b.alias("b"))
-    sums = day_weighted_means(period_overlaps(clipped, "a", "b", period, out), ["economy_id"], "rate", out)
-    spine = _period_spine(economies, period, out)
+    clipped = pol.select(*keys, "rate", a.alias("a"), b.alias("b"))
+    sums = day_weighted_means(period_overlaps(clipped, "a", "b", period, out), keys, "rate", out)
+    spine = _period_spine(economies, period, out, also)
     rate = round_half_even(F.try_divide(F.col("value_days"), F.col("covered_days")), 4)
-    return spine.join(sums, ["economy_id", out], "left").select(
+    return spine.join(sums, [*keys, out], "left").select(
         F.col("economy_id").cast("long"),
+        *also,
         out,
         F.when(F.col("covered_days") > 0, rate).alias("rate"),
         F.coalesce(F.col("covered_days"), F.lit(0)).cast("int").alias("covered_days"),
@@ -375,8 +380,8 @@ def feed_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 AMOUNT_COLUMNS = ("net_saving_text", "disposable_income_text")
 
 
-def _latest_vintage(rows: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Per region and quarter, the row with the latest published_at (ties: larger row_id)."""
+def _latest_vintage(rows: DataFrame, value_cols: list[str], also: Sequence[str] = ()) -> DataFrame:
+    """Per region, quarter and key in `also`, the row with the latest published_at (ties: larger row_id)."""
     keyed = rows.select(
         "economy_id",
         "region_code",
@@ -384,24 +389,25 @@ def _latest_vintage(rows: DataFrame, value_cols: list[str]) -> DataFrame:
         "published_at",
         "row_id",
         *value_cols,
+        *also,
     ).where(F.col("quarter_start").isNotNull())
-    return latest_per_date(keyed, ["region_code"], "quarter_start", ["published_at", "row_id"])
+    return latest_per_date(keyed, ["region_code", *also], "quarter_start", ["published_at", "row_id"])
 
 
-def saving_ratio_quarterly_from(accounts_quarterly: DataFrame) -> DataFrame:
+def saving_ratio_quarterly_from(accounts_quarterly: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Saving ratio from the quarterly accounts: 100 x net saving / disposable income."""
-    kept = _latest_vintage(accounts_quarterly, list(AMOUNT_COLUMNS))
+    kept = _latest_vintage(accounts_quarterly, list(AMOUNT_COLUMNS), also)
     ns, inc = parse_amount("net_saving_text"), parse_amount("disposable_income_text")
     ratio = F.when(ns.isNotNull() & inc.isNotNull() & (inc != 0), F.lit(100.0) * ns / inc)
     return kept.select(
         "economy_id", "region_code", "quarter_start", ratio.alias("raw_rate"), F.lit("quarterly").alias("frequency"),
-        "published_at", "row_id",
+        "published_at", "row_id", *also,
     )
 
 
-def saving_ratio_annual_from(accounts_annual: DataFrame) -> DataFrame:
+def saving_ratio_annual_from(accounts_annual: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Saving ratio from the annual fallback release, stamped on the quarter of its June period."""
-    kept = _latest_vintage(accounts_annual, ["saving_ratio_text"])
+    kept = _latest_vintage(accounts_annual, ["saving_ratio_text"], also)
     return kept.select(
         "economy_id",
         "region_code",
@@ -410,16 +416,17 @@ def saving_ratio_annual_from(accounts_annual: DataFrame) -> DataFrame:
         F.lit("annual").alias("frequency"),
         "published_at",
         "row_id",
+        *also,
     )
 
 
-def preferred_vintages_from(accounts_quarterly: DataFrame, accounts_annual: DataFrame, economies: DataFrame) -> DataFrame:
-    """Latest vintage per region and quarter from each economy's preferred release, unrounded."""
+def preferred_vintages_from(accounts_quarterly: DataFrame, accounts_annual: DataFrame, economies: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Latest vintage per region, quarter and key in `also` from each economy's preferred release, unrounded."""
     pref = economies.select("economy_id", "preferred_release")
     quarterly_eco = pref.where(F.col("preferred_release") == "quarterly").select("economy_id")
     annual_eco = pref.where(F.col("preferred_release") != "quarterly").select("economy_id")
-    q = saving_ratio_quarterly_from(accounts_quarterly.join(quarterly_eco, "economy_id", "left_semi"))
-    a = saving_ratio_annual_from(accounts_annual.join(annual_eco, "economy_id", "left_semi"))
+    q = saving_ratio_quarterly_from(accounts_quarterly.join(quarterly_eco, "economy_id", "left_semi"), also)
+    a = saving_ratio_annual_from(accounts_annual.join(annual_eco, "economy_id", "left_semi"), also)
     return q.unionByName(a)
 
 

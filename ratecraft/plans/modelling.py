@@ -24,16 +24,16 @@ from ratecraft.session import materialize
 KEYS = ["region_code", "spec_id"]
 
 
-def model_frame_of(panel: DataFrame, regimes: dict[int, Regime]) -> DataFrame:
-    """Level and difference features plus one flag column per regime (``regime_<id>``)."""
-    w = series_window(["region_code"], "date")
+def model_frame_of(panel: DataFrame, regimes: dict[int, Regime], keys: tuple[str, ...] = ("region_code",)) -> DataFrame:
+    """Level and difference features plus one flag column per regime (``regime_<id>``), per series named by `keys`."""
+    w = series_window(list(keys), "date")
     c, s = F.col("cash_rate"), F.col("saving_rate")
     c1, c2 = F.lag("cash_rate", 1).over(w), F.lag("cash_rate", 2).over(w)
     s1, s2 = F.lag("saving_rate", 1).over(w), F.lag("saving_rate", 2).over(w)
     flags = [r.flag("date").alias(f"regime_{rid}") for rid, r in regimes.items()]
     return panel.select(
         "economy_id",
-        "region_code",
+        *keys,
         "date",
         "cash_rate",
         "saving_rate",
