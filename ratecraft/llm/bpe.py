@@ -24,6 +24,22 @@ from pyspark.sql import functions as F
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _SPACE = regex.compile(r"\p{White_Space}+")
+# Letters and numbers that Unicode gained after version 16. Vocabularies of this kind take them for symbols.
+_LATER = (
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    "\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB"
+    "\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    "\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2"
+    "\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    "\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5"
+    "\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    "\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+# Capitals that gained a small letter in versions 16 and 17, which `str.lower` may not know yet.
+_SMALL = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B}
+_SMALL |= {c: c + 32 for c in range(0x10D50, 0x10D66)} | {c: c + 27 for c in range(0x16EA0, 0x16EB9)}
+_RECENT = regex.compile(f"[{_LATER}{''.join(map(chr, _SMALL))}]")
+_OLDER_WORD = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--[{_LATER}]]+|[\p{{N}}--[{_LATER}]]|(?:[^\p{{White_Space}}\p{{L}}\p{{N}}]|[{_LATER}])+")
 _NEVER = 1 << 60
 _MARK = " "  # no run between white space begins with one, so it sets special tokens apart
 _SCANNED = 64  # letters up to which scanning is the faster way
@@ -72,7 +88,7 @@ class WordPairEncoder:
             self.cache = dict(self.special_ids)
         cache = self.cache
         if new := [run for run in wanted if run not in cache]:
-            words = [_WORD.findall(run) for run in new]
+            words = [_WORD.findall(run) if run.isascii() or not _RECENT.search(run) else _OLDER_WORD.findall(run.translate(_SMALL)) for run in new]
             held = self._words(list(set().union(*words)))
             cache.update((run, b"".join([held[word] for word in found])) for run, found in zip(new, words))
         return [b"".join([cache[run] for run in runs]) for runs in cut]

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,17 @@ def test_ids_match_the_tokenizers_library(spark):
         assert (r.ids, r.decoded) == (ids, known.decode(ids, skip_special_tokens=False))
 
 
+def test_every_character_is_cut_as_the_tokenizers_library_does():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known, ours = tokenizers.Tokenizer.from_file(path), bpe.WordPairEncoder(path)
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}b1{c}!{c}." for c in characters[k : k + 64]) for k in range(0, len(characters), 64)]
+    wanted = known.encode_batch(texts, add_special_tokens=False)
+    for text, ids, want in zip(texts, ours.encode(texts), wanted):
+        assert np.frombuffer(ids, np.int32).tolist() == want.ids, text.encode("unicode_escape")
+
+
 def test_main_text_of_pages(spark):
     page = '<html><head><title>t</title></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav><article><h1>A &amp; B</h1><p>First <b>part</b>\n of the text.<p>Second part of it.</article><div class="comments"><p>I liked this a lot.</p></div><footer>&copy; us</footer></body></html>'
     rows = [(k, f"u{k}", page, "clash") for k in range(30)] + [(90, None, None, None), (91, "u", "", None), (92, "u", "<<<p", None)]
