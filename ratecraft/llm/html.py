@@ -26,8 +26,10 @@ from ratecraft.llm.spans import sample_texts
 
 #: Slices of pages whose texts fill the training layouts, and their length.
 TRAINING_ROWS, TRAINING_CHARS = 300, 4000
-#: Blocks read as one sequence; a longer page is read in several.
+#: Blocks read at a time. The network's state goes on to the next ones, so that labels don't depend on this.
 SEQUENCE = 512
+#: Elements that lie deeper than this count as children of the last one above, as in browsers.
+DEPTH = 512
 _PATH, _WORDS = 192, 24
 _CHUNK_CHARS = 1 << 22
 
@@ -46,6 +48,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 _SPACE = re.compile(r"\s+")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 
 
 @dataclass
@@ -78,7 +81,8 @@ def blocks(html: str) -> list[Block]:
                 del stack[k:]
                 return
 
-    for m in _MARKUP.finditer(html):
+    end = html.rfind(">") + 1  # no tag ends behind it
+    for m in _MARKUP.finditer(html, 0, end):
         if m.start() > at:
             parts.append(html[at : m.start()])
             linked += (m.start() - at) * (in_link > 0)
@@ -100,9 +104,11 @@ def blocks(html: str) -> list[Block]:
                 stack.pop()  # a paragraph ends where another block begins
             if tag in ("li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == tag:
                 stack.pop()
+            if len(stack) == DEPTH:
+                stack.pop()
             names = [w.lower() for n in _NAMES.findall(m[5]) for w in re.split(r"[^A-Za-z]+", "".join(n)) if w]
             stack.append((tag, (f"<{tag}>", *names)))
-    parts.append(html[at:])
+    parts.append(_TAG_START.split(html[at:], maxsplit=1)[0])
     close_block()
     return found
 
@@ -147,6 +153,7 @@ _OUTER = {
 }
 _TAGS = {"menu": ("nav", "div", "ul"), "header": ("header", "div"), "footer": ("footer", "div"), "side": ("aside", "div", "section"), "advert": ("div", "aside", "section"), "form": ("form", "div"), "notice": ("div", "section"), "comments": ("section", "div", "ol")}
 _ARTICLE = "article content main post entry story body text page"
+_NEUTRAL = "wrapper container page site layout row inner app root"
 
 
 @dataclass
@@ -180,61 +187,97 @@ class _Layout:
                 self.say(self.rng.choice(["p", "p", "div", "h3"]), words, 0)
         self.html.append(f"</{tag}>")
 
-    def article(self) -> None:
+    def listing(self) -> None:
+        """A list or table of the article, at times a long one, of plain or linked items."""
+        outer, inner = self.rng.choice([("ul", "li"), ("ul", "li"), ("ol", "li"), ("dl", "dd"), ("table", "td")])
+        linked, long = self.rng.random() < 0.4, self.rng.random() < 0.5
+        self.html.append(f"<{outer}>")
+        for _ in range(self.rng.randint(2, 40 if self.rng.random() < 0.3 else 8)):
+            words = self.rng.choice(self.texts) if long else self.short()
+            self.say(inner, f'<a href="/x">{words}</a>' if linked else words, 1)
+        self.html.append(f"</{outer}>")
+
+    def article(self, alone: bool) -> None:
+        """The article, in an element of its own or, if `alone`, straight among the page's other parts."""
         tag = self.rng.choice(["article", "article", "main", "div"])
         name = f' class="{self.rng.choice(_ARTICLE.split())}"' if tag == "div" or self.rng.random() < 0.3 else ""
-        self.html.append(f"<{tag}{name}>")
-        self.say("h1", self.rng.choice([self.short(), self.rng.choice(self.texts)]), 1)
+        if not alone:
+            self.html.append(f"<{tag}{name}>")
+        if self.rng.random() < 0.9:
+            self.say("h1", self.rng.choice([self.short(), self.rng.choice(self.texts)]), 1)
         for _ in range(self.rng.randint(1, 14)):
-            words = self.rng.choice(self.texts) if self.rng.random() < 0.85 else self.short()
-            self.say(self.rng.choice(["p"] * 8 + ["h2", "li", "blockquote", "td", "pre"]), words, 1)
-            if self.rng.random() < 0.04:
-                self.outer(self.rng.choice(["advert", "form", "side"]))
-        self.html.append(f"</{tag}>")
+            words = self.rng.choice(self.texts) if self.rng.random() < 0.8 else self.short()
+            self.say(self.rng.choice(["p"] * 9 + ["h2", "h3", "blockquote", "pre"]), words, 1)
+            if self.rng.random() < 0.06:
+                self.listing()
+            if self.rng.random() < 0.08:
+                self.outer(self.rng.choice(["advert", "form", "side", "side", "notice"]))
+        if not alone:
+            self.html.append(f"</{tag}>")
 
     def build(self) -> tuple[list[Block], list[int]]:
         kinds = list(_OUTER)
-        for kind in ("notice", "header", "menu", "advert"):
-            if self.rng.random() < 0.6:
-                self.outer(kind)
-        self.article()
+        around = self.rng.choice(_NEUTRAL.split()) if self.rng.random() < 0.3 else None
+        if around:
+            self.html.append(f'<div class="{around}">')
+        if self.rng.random() < 0.8:
+            for kind in ("notice", "header", "menu", "advert"):
+                if self.rng.random() < 0.6:
+                    self.outer(kind)
+        self.article(self.rng.random() < 0.35)
         for kind in self.rng.sample(kinds, self.rng.randint(0, 5)):
             self.outer(kind)
+        if around:
+            self.html.append("</div>")
         return blocks("<html><body>" + "".join(self.html) + "</body></html>"), self.labels
 
 
-def train_labeller(pages: list[str], layouts: int = 1200, steps: int = 150) -> Tagger:
+def train_labeller(pages: list[str], layouts: int = 1600, steps: int = 240) -> Tagger:
     """A labeller fitted to made-up layouts filled with the texts of `pages`."""
     rng = random.Random(9)
     texts = [b.text.replace("&", "&amp;").replace("<", "&lt;") for page in pages for b in blocks(page) if re.search(r"\w", b.text)] or ["A line of text."]
-    steps_held = 48
+    steps_held = 64
     x, gold = np.zeros((steps_held, layouts, _PATH + _WORDS + 4), np.float32), np.zeros((steps_held, layouts), np.int64)
     for k in range(layouts):
         page, labels = _Layout(rng, texts).build()
         if len(page) == len(labels):
             size = min(steps_held, len(page))
-            x[:size, k], gold[:size, k] = vectors(page)[:size], labels[:size]
+            # At the start or the end of the steps, so that both directions learn to begin with a page.
+            place = slice(0, size) if k % 2 else slice(steps_held - size, steps_held)
+            some = slice(0, size) if k % 2 else slice(len(page) - size, len(page))
+            x[place, k], gold[place, k] = vectors(page[some]), labels[some]
     return Tagger(x.shape[2], 12, 2, False).fit(x, gold, steps, 64)
 
 
+def _states(labeller: Tagger, pages: list[list[Block]], k: int) -> list[np.ndarray]:
+    """The network's hidden states for each block of each page, read ahead (k = 0) or back (k = 1)."""
+    ordered = [page[::-1] for page in pages] if k else pages
+    found: list[list[np.ndarray]] = [[] for _ in pages]
+    carried: list[np.ndarray] = []
+    for at in range(0, max(map(len, pages)), SEQUENCE):
+        some = [page[at : at + SEQUENCE] for page in ordered]
+        seen, first = vectors([b for page in some for b in page]), np.cumsum([0, *map(len, some)])
+        x = np.zeros((max(map(len, some)), len(some), seen.shape[1]), np.float32)
+        for j, page in enumerate(some):
+            x[: len(page), j] = seen[first[j] : first[j + 1]]
+        states = labeller.read_on(x, k, carried)
+        for j, page in enumerate(some):
+            found[j].append(states[: len(page), j])
+    return [np.concatenate(parts)[:: 1 - 2 * k] for parts in found]
+
+
 def main_texts(labeller: Tagger, pages: list[str]) -> list[str]:
     """The article of each page, its blocks in order with an empty line between."""
     read = [blocks(page) for page in pages]
-    parts = [(k, at) for k, page in enumerate(read) for at in range(0, len(page), SEQUENCE)]
-    parts.sort(key=lambda p: min(SEQUENCE, len(read[p[0]]) - p[1]))
-    kept = [np.zeros(len(page), bool) for page in read]
-    seen = vectors([b for page in read for b in page])
-    first = np.cumsum([0, *map(len, read)])
-    for k in range(0, len(parts), 64):
-        some = parts[k : k + 64]
-        sizes = [min(SEQUENCE, len(read[p]) - at) for p, at in some]
-        x = np.zeros((max(sizes), len(some), seen.shape[1]), np.float32)
-        for j, ((p, at), size) in enumerate(zip(some, sizes)):
-            x[:size, j] = seen[first[p] + at : first[p] + at + size]
-        tags = labeller.decode(labeller.scores(x))
-        for j, ((p, at), size) in enumerate(zip(some, sizes)):
-            kept[p][at : at + size] = tags[:size, j] == 1
-    return ["\n\n".join(b.text for b, keep in zip(page, keeps) if keep) for page, keeps in zip(read, kept)]
+    found = [""] * len(pages)
+    order = sorted((k for k, page in enumerate(read) if page), key=lambda k: len(read[k]))
+    for at in range(0, len(order), 64):
+        some = order[at : at + 64]
+        ahead, back = (_states(labeller, [read[k] for k in some], way) for way in (0, 1))
+        for k, a, b in zip(some, ahead, back):
+            kept = labeller.step_scores(a, b).argmax(axis=1) == 1
+            found[k] = "\n\n".join(block.text for block, keep in zip(read[k], kept) if keep)
+    return found
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

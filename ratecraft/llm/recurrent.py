@@ -38,8 +38,11 @@ class Tagger:
         for name in ("bias0", "bias1"):
             self.weights[name][h : 2 * h] = 1  # remember at first
 
-    def _direction(self, x: np.ndarray, k: int, keep: list | None) -> np.ndarray:
-        """Hidden states of one direction. `keep` gets what the gradient needs, by step."""
+    def _direction(self, x: np.ndarray, k: int, keep: list | None, carried: list[np.ndarray] | None = None) -> np.ndarray:
+        """Hidden states of one direction. `keep` gets what the gradient needs, by step.
+
+        `carried` holds the state and cell of the steps read before, if any, and gets those of the last step.
+        """
         w, h = self.weights, self.hidden
         inward, again, bias = w[f"in{k}"].copy(), w[f"re{k}"].copy(), w[f"bias{k}"].copy()
         for weight in (inward, again, bias):
@@ -47,7 +50,7 @@ class Tagger:
         symbols = x.dtype.kind in "iu"
         if symbols:
             inward += bias
-        state, cell = np.zeros((x.shape[1], h), np.float32), np.zeros((x.shape[1], h), np.float32)
+        state, cell = carried or (np.zeros((x.shape[1], h), np.float32), np.zeros((x.shape[1], h), np.float32))
         states = np.empty((len(x), x.shape[1], h), np.float32)
         for t in range(len(x))[:: 1 - 2 * k]:
             z = inward[x[t]] if symbols else x[t] @ inward + bias
@@ -64,8 +67,22 @@ class Tagger:
                 keep.append((t, z, before, bent, state))
             state = gates[:, 2 * h :] * bent
             states[t] = state
+        if carried is not None:
+            carried[:] = state, cell
         return states
 
+    def read_on(self, x: np.ndarray, k: int, carried: list[np.ndarray]) -> np.ndarray:
+        """Hidden states of the next steps of long sequences, read ahead (k = 0) or back from their ends (k = 1).
+
+        Steps come in reading order. `carried` is an empty list for the first ones, and the same list for all later ones.
+        """
+        return self._direction(x[::-1], 1, None, carried)[::-1] if k else self._direction(x, 0, None, carried)
+
+    def step_scores(self, ahead: np.ndarray, back: np.ndarray) -> np.ndarray:
+        """The score of every tag at every step of one sequence, from its hidden states of both directions."""
+        out = self.weights["out"]
+        return ahead @ out[: self.hidden] + back @ out[self.hidden :] + self.weights["tag"]
+
     def scores(self, x: np.ndarray, keep: tuple[list, list] | None = None) -> np.ndarray:
         """The score of every tag at every step, (steps, sequences, tags)."""
         w, h = self.weights, self.hidden

@@ -1,6 +1,7 @@
 """Chat template, word-pair encoding and page text."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -63,3 +64,40 @@ def test_unclosed_elements_keep_the_page():
 def test_blocks_survive_broken_markup():
     assert [b.text for b in html.blocks('<p>a<script>x</p>')] == ["a"]
     assert [b.text for b in html.blocks('<div title="a>b">x<!-- c')] == ["x"]
+
+
+@pytest.fixture(scope="module")
+def labeller():
+    return html.train_labeller(["<p>" + "</p><p>".join(f"Sentence {k} tells of rain, wind and the {w} harbour." * (1 + k % 3) for k, w in enumerate("old new far near cold warm".split())) + "</p>"])
+
+
+# Made-up pages: x stands for each of the article's blocks, y for blocks that don't belong to it.
+_PART = "<p>x The ferry left the old harbour late, and the wind turned cold.</p>"
+_MENU = '<ul class="menu"><li><a href="/">y Home</a></li><li><a href="/n">y News</a></li><li><a href="/s">y Sport</a></li></ul>'
+_LINKS = "<ul>" + "".join(f'<li><a href="/{k}">x Harbour number {k}</a></li>' for k in range(700)) + "</ul>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<h1>x The ferry</h1>" + _PART * 5,
+        _MENU + "<h1>x The ferry</h1>" + _PART * 5,
+        f"{_MENU}<article><h1>x The ferry</h1>{_PART * 2}{_LINKS}{_PART * 2}</article><footer><p>y Copyright</p></footer>",
+        f"<article><h1>x The ferry</h1>{_PART * 3}<aside><p>y Read this too, about the old harbour.</p></aside>{_PART * 2}</article>",
+        f'{_MENU}<main>{_PART * 1500}</main><div class="comments"><p>y I liked this a lot.</p><p>y Me too.</p></div>',
+    ],
+    ids=["plain body", "menu and plain body", "long linked list", "aside in the article", "long article"],
+)
+def test_articles_come_out_whole_whatever_is_read_at_a_time(labeller, monkeypatch, page):
+    page = f"<html><body>{page}</body></html>"
+    wanted = "\n\n".join(b.text for b in html.blocks(page) if b.text[0] == "x")
+    assert html.main_texts(labeller, [page]) == [wanted]
+    monkeypatch.setattr(html, "SEQUENCE", 5)
+    assert html.main_texts(labeller, ["<p>a</p>", page, ""])[1] == wanted
+
+
+def test_broken_markup_is_read_in_linear_time():
+    for part in ("<title ", "<button ", "<!--", "<div>a", "<p>a<select><button>"):
+        start = time.process_time()
+        html.blocks(part * 20_000)
+        assert time.process_time() - start < 20, part
