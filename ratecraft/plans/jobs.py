@@ -1,7 +1,8 @@
 """End-to-end jobs: cleaning, the main analysis, the difference analysis and exploration.
 
 Each job writes its result tables under one output folder and returns its
-summary table read back from disk. Intermediate results that several tables
+summary table read back from disk. The analysis jobs take the path of a written
+panel, so that one cleaning run serves them all. Intermediate results that several tables
 derive from (the joined panel, the per-key fit summaries) are written once
 and read back, which cuts the lineage so that later writes never recompute
 earlier stages.
@@ -52,6 +53,11 @@ def build_quarterly_panel(spark: SparkSession, tables_dir: str, output_dir: str
     return run_cleaning(spark, tables_dir, output_dir or run_folder(spark, "cleaning"))
 
 
+def _job_panel(spark: SparkSession, tables_dir: str, job_dir: str, panel_path: str | None) -> DataFrame:
+    """The panel that an earlier cleaning job wrote to `panel_path`; without a path, the cleaning job runs first."""
+    return spark.read.parquet(panel_path) if panel_path else run_cleaning(spark, tables_dir, f"{job_dir}/cleaning")
+
+
 def _main_summary(fits: SpecFits) -> DataFrame:
     """One row per region: the headline fit, its effects, diagnostics and refit."""
     stats = fits.fit_stats().where(F.col("spec_id") == A.HEADLINE_SPEC).select("region_code", "status", "n", "r2")
@@ -83,7 +89,7 @@ def _main_summary(fits: SpecFits) -> DataFrame:
 MAIN_SPECS = (1, 2, 3, 4, 5)
 
 
-def main_analysis_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def main_analysis_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, panel_path: str | None = None) -> DataFrame:
     """The main analysis: nested level models, effects, diagnostics and the refit, per region.
 
     Writes panel_describe, fit_model_specs, model_fit_stats, model_comparison_table,
@@ -91,7 +97,7 @@ def main_analysis_job(spark: SparkSession, tables_dir: str, output_dir: str | No
     the one-row-per-region summary, which it returns.
     """
     out = output_dir or run_folder(spark, "main-analysis")
-    panel = run_cleaning(spark, tables_dir, f"{out}/cleaning")
+    panel = _job_panel(spark, tables_dir, out, panel_path)
     regimes, specs = load_regimes(spark, tables_dir), load_specs(spark, tables_dir)
     fits = SpecFits(panel, regimes, {k: v for k, v in specs.items() if k in MAIN_SPECS}).materialize(spark, out)
     long = D.unpivot(panel.select("region_code", "date", *P.VARIABLES), ["region_code", "date"], P.VARIABLES)
@@ -109,14 +115,14 @@ def main_analysis_job(spark: SparkSession, tables_dir: str, output_dir: str | No
 DIFFERENCE_SPECS = (6, 7, 8, 9)
 
 
-def difference_analysis_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def difference_analysis_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, panel_path: str | None = None) -> DataFrame:
     """Level models with HC3 errors and difference models with Newey-West errors, summarised.
 
     Writes coefficients, fit statistics and scored rows of specs 6 to 9 and
     returns the focal summary (one row per region and spec).
     """
     out = output_dir or run_folder(spark, "difference-analysis")
-    panel = run_cleaning(spark, tables_dir, f"{out}/cleaning")
+    panel = _job_panel(spark, tables_dir, out, panel_path)
     regimes, specs = load_regimes(spark, tables_dir), load_specs(spark, tables_dir)
     fits = SpecFits(panel, regimes, {k: v for k, v in specs.items() if k in DIFFERENCE_SPECS}).materialize(spark, out)
     write_table(fits.coefficients(), f"{out}/fit_model_specs")
@@ -125,14 +131,14 @@ def difference_analysis_job(spark: SparkSession, tables_dir: str, output_dir: st
     return write_and_reload(spark, A.focal_summary_of(fits), f"{out}/focal_summary")
 
 
-def exploration_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def exploration_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, panel_path: str | None = None) -> DataFrame:
     """Profile, distributions, associations, lag scan, unit roots and persistence per region.
 
     Writes one table per analysis and returns one row per region that joins
     the headline numbers of each.
     """
     out = output_dir or run_folder(spark, "exploration")
-    panel = run_cleaning(spark, tables_dir, f"{out}/cleaning")
+    panel = _job_panel(spark, tables_dir, out, panel_path)
     regimes = load_regimes(spark, tables_dir)
     wide = regimes[P.WIDE_SHOCK]
     long = D.unpivot(panel.select("region_code", "date", *P.VARIABLES), ["region_code", "date"], P.VARIABLES)
