@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.operators.resample import change_intervals, clip_interval, day_weighted_means, expand_days, period_overlaps
+from ratecraft.operators.resample import change_intervals, change_period_sums, clip_interval, day_weighted_means, expand_days, period_overlaps
+from ratecraft.plans.cleaning import quarterly_series_rate_from
 
 D = dt.date
 
@@ -43,3 +44,24 @@ def test_interval_and_daily_forms_agree(spark):
     for r in j:
         assert r["covered_days"] == r["days"]
         assert r["value_days"] / r["covered_days"] == pytest.approx(r["mean"], abs=1e-12)
+
+
+def test_change_sums_agree_with_intervals(spark):
+    rows = [("k", D(2020, 1, 10) + dt.timedelta(days=41 * i + i * i % 7), float(i % 7)) for i in range(30)]
+    rows += [("quiet", D(2019, 4, 1), 2.0), ("edges", D(2020, 3, 31), 1.0), ("edges", D(2020, 4, 1), 2.0), ("edges", D(2021, 12, 31), 3.0), ("late", D(2022, 1, 1), 1.0)]
+    changes = spark.createDataFrame(rows, "key string, day date, rate double").withColumn("last_day", F.lit(D(2021, 12, 31)))
+    iv = change_intervals(changes, ["key"], "day")
+    a, b = clip_interval(F.col("day"), F.col("valid_to"), None, F.col("last_day"))
+    for period in ("month", "quarter"):
+        expected = day_weighted_means(period_overlaps(iv.select("key", "rate", a.alias("a"), b.alias("b")), "a", "b", period, "p"), ["key"], "rate", "p")
+        found = change_period_sums(changes, ["key"], "day", "rate", "last_day", period, "p")
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_series_quarters_are_not_aggregated_once_expanded(spark):
+    changes = spark.createDataFrame([(1, 1, D(2020, 1, 1), 2.0)], "series_id long, economy_id long, effective_date date, rate double")
+    series = spark.createDataFrame([(1, 1, "policy")], "series_id long, economy_id long, kind string")
+    economies = spark.createDataFrame([(1, D(2020, 12, 31))], "economy_id long, calendar_end date")
+    quarters = quarterly_series_rate_from(changes, series, economies)
+    assert quarters.count() == 4
+    assert "Aggregate" not in quarters._jdf.queryExecution().optimizedPlan().toString()
