@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.operators.resample import change_intervals, change_period_sums, clip_interval, day_weighted_means, expand_days, period_overlaps
-from ratecraft.plans.cleaning import quarterly_series_rate_from
+from ratecraft.plans.cleaning import daily_series_rate, quarterly_series_rate_from
 
 D = dt.date
 
@@ -65,3 +65,15 @@ def test_series_quarters_are_not_aggregated_once_expanded(spark):
     quarters = quarterly_series_rate_from(changes, series, economies)
     assert quarters.count() == 4
     assert "Aggregate" not in quarters._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_daily_rates_take_little_room(spark, tmp_path):
+    changes = [(s, 1, D(2000, 1, 1) + dt.timedelta(days=30 * k), f"{D(2000, 1, 1) + dt.timedelta(days=30 * k)}", f"{k % 9}.25") for s in range(60) for k in range(240)]
+    lines = spark.createDataFrame([(i, i, *c[:2], c[3], c[4]) for i, c in enumerate(changes)], "line_id long, line_no int, series_id long, economy_id long, date_text string, rate_text string")
+    lines.write.parquet(f"{tmp_path}/rate_log.parquet")
+    spark.createDataFrame([(s, 1, "deposit") for s in range(60)], "series_id long, economy_id long, kind string").write.parquet(f"{tmp_path}/rate_series.parquet")
+    spark.createDataFrame([(1, D(2019, 12, 31))], "economy_id long, calendar_end date").write.parquet(f"{tmp_path}/economies.parquet")
+    daily_series_rate(spark, str(tmp_path)).coalesce(1).write.parquet(f"{tmp_path}/days")
+    days = spark.read.parquet(f"{tmp_path}/days").count()
+    assert days == 60 * 7305
+    assert sum(f.stat().st_size for f in (tmp_path / "days").glob("*.parquet")) < 2 * days
