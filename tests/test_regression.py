@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.operators.regression import coefficient_rows, fit_linear
+from ratecraft.operators.regression import coefficient_rows, fit_linear, solve_many
 
 K = 2
 
@@ -120,3 +120,17 @@ def test_tests_do_not_depend_on_the_unit(spark):
     small = [(t, y * 1e-9, x) for t, y, x in EXACT]
     _, s = fit(spark, {"one": ("hac", 1, 1, EXACT), "small": ("hac", 1, 1, small)}, max_lags=1)
     assert s["small"]["bp_stat"] == pytest.approx(s["one"]["bp_stat"])
+
+
+def test_many_keys_are_solved_together():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(4, 30, 2))
+    x[2, :, 1] = 2 * x[2, :, 0]
+    y = 1.0 + x @ np.array([2.0, -1.0])
+    mean, centred = x.mean(axis=1), x - x.mean(axis=1, keepdims=True)
+    response = y - y.mean(axis=1, keepdims=True)
+    moments = np.einsum("ita,itb->iab", centred, centred) / 30, np.einsum("ita,it->ia", centred, response) / 30
+    found = solve_many(np.array([30, 30, 30, 2]), np.array([2, 0, 2, 2]), mean, *moments, response.var(axis=1), y.mean(axis=1))
+    assert found["status"].tolist() == ["ok", "ok", "rank_deficient", "too_few_rows"]
+    assert np.allclose(found["beta"][0], [2.0, -1.0]) and np.isclose(found["intercept"][0], 1.0)
+    assert np.isclose(found["intercept"][1], y[1].mean()) and np.isnan(found["intercept"][2:]).all()
