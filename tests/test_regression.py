@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratecraft.operators.regression import coefficient_rows, fit_linear, solve_many
+from ratecraft.operators.regression import coefficient_rows, fit_linear, solve_many, whole_keys
 
 K = 2
 
@@ -134,3 +135,12 @@ def test_many_keys_are_solved_together():
     assert found["status"].tolist() == ["ok", "ok", "rank_deficient", "too_few_rows"]
     assert np.allclose(found["beta"][0], [2.0, -1.0]) and np.isclose(found["intercept"][0], 1.0)
     assert np.isclose(found["intercept"][1], y[1].mean()) and np.isnan(found["intercept"][2:]).all()
+
+
+def test_batches_are_cut_only_between_keys():
+    table = pa.table({"key": ["a", "a", "a", "b", "c", "c", None], "t": range(7)})
+    for size in range(1, 8):
+        parts = list(whole_keys(iter(table.to_batches(max_chunksize=size)), ["key"]))
+        assert pa.concat_tables(parts) == table
+        ends = [part["key"].to_pylist() for part in parts]
+        assert all(left[-1] != right[0] for left, right in zip(ends, ends[1:]))
