@@ -23,3 +23,9 @@ def test_many_regimes_are_read_whole(spark, tmp_path):
     rows = spark.range(1500).selectExpr("id as regime_id", "cast(null as long) as economy_id", "'x' as label", "'shock' as kind", "date'2020-01-01' as start_date", "date'2020-06-30' as end_date")
     rows.write.parquet(str(tmp_path / "regimes.parquet"))
     assert len(load_regimes(spark, str(tmp_path))) == 1500
+
+
+def test_amounts_are_parsed_once_for_all_validation_rules(spark, small_tables):
+    panel = cleaning.panel_from(cleaning.Inputs.load(spark, small_tables))
+    plan = panel._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("regexp_replace") <= 6
