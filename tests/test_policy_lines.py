@@ -29,3 +29,12 @@ def test_amounts_are_parsed_once_for_all_validation_rules(spark, small_tables):
     panel = cleaning.panel_from(cleaning.Inputs.load(spark, small_tables))
     plan = panel._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.count("regexp_replace") <= 6
+
+
+def test_lines_are_cleaned_by_series_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 100)
+    log = spark.range(1000).selectExpr("id as line_id", "id % 50 as series_id", "1L as economy_id", "cast(id as int) as line_no", "'2020-01-01' as date_text", "'1.0' as rate_text").coalesce(1)
+    changes = cleaning.clean_rate_changes_from(cleaning.lines_by_series(log))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert changes.count() == 50 and plan.count("Exchange") == 1
+    assert cleaning.lines_by_series(log).rdd.getNumPartitions() == 11
