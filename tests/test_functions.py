@@ -111,3 +111,11 @@ def test_mackinnon_values_at_known_points(spark):
     assert row["hi"] == 1.0 and row["lo"] == 0.0
     assert row["cc"] == pytest.approx(-2.8616, abs=1e-3)
     assert row["cct"] == pytest.approx(-3.4105, abs=1e-3)
+
+
+def test_dates_are_read_by_casts_instead_of_patterns(spark):
+    # Patterns took a third longer; the odd spellings must still give what they gave.
+    lines = spark.createDataFrame([("mAy-2000", "29-Feb-2021"), ("anf-2000", "1/13/2020"), ("2000q3", "01-Sep-2020")], "period string, day string")
+    read = lines.select(parse_period_quarter("period").cast("string").alias("p"), parse_feed_date("day").cast("string").alias("d"))
+    assert [tuple(r) for r in read.collect()] == [("2000-04-01", None), (None, None), ("2000-07-01", "2020-09-01")]
+    assert "gettimestamp" not in read._jdf.queryExecution().optimizedPlan().toString().lower()
