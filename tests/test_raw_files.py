@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ratecraft.plans.raw_files import panel_from_files
-from ratecraft.sources.tables import MissingInputError
+from ratecraft.sources.tables import MissingInputError, read_change_log
 
 TITLE = "".join(f'"Title, part {k}"\n' for k in range(9))
 
@@ -66,3 +66,14 @@ def test_missing_sources_fail_before_writing(spark, economies, files, tmp_path_f
     with pytest.raises(MissingInputError):
         panel_from_files(spark, str(other), economies, str(other / "out"))
     assert not (other / "out").exists()
+
+
+def test_looking_for_lines_reads_only_the_first_files(spark, tmp_path):
+    for k in range(40):
+        (tmp_path / f"s{k}.csv").write_text("2020-01-01,,1.00\n")
+    spark.sparkContext.setJobGroup("look-for-lines", "read a folder")
+    read_change_log(spark, str(tmp_path))
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("look-for-lines") for s in tracker.getJobInfo(job).stageIds]
+    assert sum(stage.numTasks for stage in stages if stage) == 1
